@@ -1,0 +1,13 @@
+-- Customers returning over 1.2 times their store's mean in 2000, TN stores.
+WITH ctr AS (
+  SELECT sr_customer_sk AS ctr_customer_sk, sr_store_sk AS ctr_store_sk, sum(sr_return_amt) AS ctr_total_return
+  FROM store_returns, date_dim
+  WHERE sr_returned_date_sk = d_date_sk AND d_year = 2000
+  GROUP BY sr_customer_sk, sr_store_sk
+)
+SELECT c1.ctr_customer_sk, c1.ctr_store_sk, c1.ctr_total_return
+FROM ctr c1, store
+WHERE c1.ctr_total_return > (SELECT avg(ctr_total_return) * 1.2 FROM ctr c2 WHERE c1.ctr_store_sk = c2.ctr_store_sk)
+  AND s_store_sk = c1.ctr_store_sk AND s_state = 'TN' AND c1.ctr_customer_sk IS NOT NULL
+ORDER BY c1.ctr_customer_sk, c1.ctr_store_sk
+LIMIT 100

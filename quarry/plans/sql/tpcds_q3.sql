@@ -1,0 +1,7 @@
+-- November store sales of maker 128 per brand and year.
+SELECT d_year, i_brand_id AS brand_id, i_brand AS brand, sum(ss_ext_sales_price) AS sum_agg
+FROM date_dim, store_sales, item
+WHERE d_date_sk = ss_sold_date_sk AND ss_item_sk = i_item_sk AND i_manufact_id = 128 AND d_moy = 11
+GROUP BY d_year, i_brand, i_brand_id
+ORDER BY d_year, sum_agg DESC NULLS LAST, brand_id NULLS FIRST, brand NULLS FIRST
+LIMIT 100

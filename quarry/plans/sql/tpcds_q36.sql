@@ -1,0 +1,19 @@
+-- 2001 TN store gross margin rolled up over category and class, ranked within parent.
+SELECT gross_margin, i_category, i_class, lochierarchy, rank_within_parent
+FROM (
+  SELECT CAST(sum(ss_net_profit) AS DOUBLE) / NULLIF(CAST(sum(ss_ext_sales_price) AS DOUBLE), 0) AS gross_margin,
+         i_category, i_class,
+         CAST(grouping(i_category) + grouping(i_class) AS INTEGER) AS lochierarchy,
+         CAST(rank() OVER (
+           PARTITION BY grouping(i_category) + grouping(i_class),
+                        CASE WHEN grouping(i_class) = 0 THEN i_category END
+           ORDER BY CAST(sum(ss_net_profit) AS DOUBLE) / NULLIF(CAST(sum(ss_ext_sales_price) AS DOUBLE), 0) ASC NULLS FIRST
+         ) AS INTEGER) AS rank_within_parent
+  FROM store_sales, date_dim d1, item, store
+  WHERE d1.d_year = 2001 AND d1.d_date_sk = ss_sold_date_sk AND i_item_sk = ss_item_sk
+    AND s_store_sk = ss_store_sk AND s_state = 'TN'
+  GROUP BY ROLLUP (i_category, i_class)
+) t
+ORDER BY lochierarchy DESC, CASE WHEN lochierarchy = 0 THEN i_category END NULLS FIRST, rank_within_parent,
+         i_category NULLS FIRST, i_class NULLS FIRST
+LIMIT 100

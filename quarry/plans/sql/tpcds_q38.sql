@@ -1,0 +1,9 @@
+-- Distinct (customer, day) pairs present in both store and web, months 1200-1211.
+SELECT count(*) AS count
+FROM (
+  SELECT DISTINCT ss_customer_sk, d_date FROM store_sales, date_dim
+  WHERE ss_sold_date_sk = d_date_sk AND d_month_seq BETWEEN 1200 AND 1211
+  INTERSECT
+  SELECT DISTINCT ws_bill_customer_sk, d_date FROM web_sales, date_dim
+  WHERE ws_sold_date_sk = d_date_sk AND d_month_seq BETWEEN 1200 AND 1211
+) x

@@ -1,0 +1,8 @@
+-- Manager 1's November 2000 store sales per item category.
+SELECT d_year, i_category_id, i_category, sum(ss_ext_sales_price) AS total_sales
+FROM date_dim dt, store_sales, item
+WHERE dt.d_date_sk = ss_sold_date_sk AND ss_item_sk = i_item_sk AND i_manager_id = 1
+  AND d_moy = 11 AND d_year = 2000
+GROUP BY d_year, i_category_id, i_category
+ORDER BY total_sales DESC NULLS LAST, d_year, i_category_id NULLS FIRST, i_category NULLS FIRST
+LIMIT 100

@@ -1,0 +1,17 @@
+-- Store 4's items ranked both ways by mean profit and paired by rank.
+WITH base AS (
+  SELECT avg(ss_net_profit) AS b FROM store_sales WHERE ss_store_sk = 4 AND ss_addr_sk IS NULL
+),
+v AS (
+  SELECT ss_item_sk AS item_sk, avg(ss_net_profit) AS rank_col
+  FROM store_sales WHERE ss_store_sk = 4
+  GROUP BY ss_item_sk
+  HAVING avg(ss_net_profit) > 0.9 * (SELECT b FROM base)
+),
+asc_r AS (SELECT item_sk, rank() OVER (ORDER BY rank_col ASC) AS rnk FROM v),
+desc_r AS (SELECT item_sk, rank() OVER (ORDER BY rank_col DESC) AS rnk FROM v)
+SELECT CAST(a.rnk AS INTEGER) AS rnk, i1.i_product_name AS best_performing, i2.i_product_name AS worst_performing
+FROM asc_r a, desc_r d, item i1, item i2
+WHERE a.rnk < 11 AND d.rnk < 11 AND a.rnk = d.rnk AND i1.i_item_sk = a.item_sk AND i2.i_item_sk = d.item_sk
+ORDER BY a.rnk
+LIMIT 100

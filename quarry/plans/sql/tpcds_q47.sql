@@ -1,0 +1,23 @@
+-- 1999 brand-store months over 10% from the year's monthly mean, with neighbours.
+WITH v1 AS (
+  SELECT i_category, i_brand, s_store_name, s_company_name, d_year, d_moy, sum(ss_sales_price) AS sum_sales,
+         CAST(avg(sum(ss_sales_price)) OVER (PARTITION BY i_category, i_brand, s_store_name, s_company_name, d_year)
+              AS DECIMAL(21,6)) AS avg_monthly_sales
+  FROM item, store_sales, date_dim, store
+  WHERE ss_item_sk = i_item_sk AND ss_sold_date_sk = d_date_sk AND ss_store_sk = s_store_sk
+    AND (d_year = 1999 OR (d_year = 1998 AND d_moy = 12) OR (d_year = 2000 AND d_moy = 1))
+  GROUP BY i_category, i_brand, s_store_name, s_company_name, d_year, d_moy
+),
+v2 AS (
+  SELECT v1.*, lag(sum_sales) OVER w AS psum, lead(sum_sales) OVER w AS nsum,
+         lag(1) OVER w AS has_prev, lead(1) OVER w AS has_next
+  FROM v1
+  WINDOW w AS (PARTITION BY i_category, i_brand, s_store_name, s_company_name ORDER BY d_year, d_moy)
+)
+SELECT i_category, i_brand, s_store_name, s_company_name, d_year, d_moy, avg_monthly_sales, sum_sales, psum, nsum
+FROM v2
+WHERE d_year = 1999 AND has_prev IS NOT NULL AND has_next IS NOT NULL AND avg_monthly_sales > 0
+  AND abs(sum_sales - avg_monthly_sales) / avg_monthly_sales > 0.1
+ORDER BY sum_sales - avg_monthly_sales, s_store_name NULLS FIRST, i_category NULLS FIRST, i_brand NULLS FIRST,
+         s_company_name NULLS FIRST, d_year, d_moy
+LIMIT 100

@@ -1,0 +1,29 @@
+-- Days of months 1200-1211 when an item's cumulative web sales exceed its store sales.
+WITH web_v1 AS (
+  SELECT ws_item_sk AS item_sk, d_date,
+         sum(sum(ws_sales_price)) OVER (PARTITION BY ws_item_sk ORDER BY d_date
+                                       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cume_sales
+  FROM web_sales, date_dim
+  WHERE ws_sold_date_sk = d_date_sk AND d_month_seq BETWEEN 1200 AND 1211 AND ws_item_sk IS NOT NULL
+  GROUP BY ws_item_sk, d_date
+),
+store_v1 AS (
+  SELECT ss_item_sk AS item_sk, d_date,
+         sum(sum(ss_sales_price)) OVER (PARTITION BY ss_item_sk ORDER BY d_date
+                                       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cume_sales
+  FROM store_sales, date_dim
+  WHERE ss_sold_date_sk = d_date_sk AND d_month_seq BETWEEN 1200 AND 1211 AND ss_item_sk IS NOT NULL
+  GROUP BY ss_item_sk, d_date
+),
+x AS (
+  SELECT coalesce(web.item_sk, store.item_sk) AS item_sk, coalesce(web.d_date, store.d_date) AS d_date,
+         web.cume_sales AS web_sales, store.cume_sales AS store_sales
+  FROM web_v1 web FULL OUTER JOIN store_v1 store ON web.item_sk = store.item_sk AND web.d_date = store.d_date
+),
+y AS (
+  SELECT item_sk, d_date, web_sales, store_sales,
+         max(web_sales) OVER (PARTITION BY item_sk ORDER BY d_date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS web_cumulative,
+         max(store_sales) OVER (PARTITION BY item_sk ORDER BY d_date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS store_cumulative
+  FROM x
+)
+SELECT * FROM y WHERE web_cumulative > store_cumulative ORDER BY item_sk, d_date LIMIT 100

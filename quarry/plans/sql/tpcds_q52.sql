@@ -1,0 +1,7 @@
+-- Manager 1's November 2000 store sales per brand, with the year.
+SELECT d_year, i_brand_id AS brand_id, i_brand AS brand, sum(ss_ext_sales_price) AS ext_price
+FROM date_dim dt, store_sales, item
+WHERE dt.d_date_sk = ss_sold_date_sk AND ss_item_sk = i_item_sk AND i_manager_id = 1 AND d_moy = 11 AND d_year = 2000
+GROUP BY d_year, i_brand, i_brand_id
+ORDER BY d_year, ext_price DESC NULLS LAST, brand_id NULLS FIRST, brand NULLS FIRST
+LIMIT 100

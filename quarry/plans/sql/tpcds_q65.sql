@@ -1,0 +1,14 @@
+-- Items at or under a tenth of their store's mean item revenue, months 1176-1187.
+WITH sc AS (
+  SELECT ss_store_sk, ss_item_sk, sum(ss_sales_price) AS revenue
+  FROM store_sales, date_dim
+  WHERE ss_sold_date_sk = d_date_sk AND d_month_seq BETWEEN 1176 AND 1187 AND ss_store_sk IS NOT NULL
+  GROUP BY ss_store_sk, ss_item_sk
+),
+sb AS (SELECT ss_store_sk, avg(revenue) AS ave FROM sc GROUP BY ss_store_sk)
+SELECT sc.ss_store_sk, sc.ss_item_sk, s_store_name, i_item_desc, sc.revenue, i_current_price, i_wholesale_cost, i_brand
+FROM store, item, sb, sc
+WHERE sb.ss_store_sk = sc.ss_store_sk AND sc.revenue <= 0.1 * sb.ave
+  AND s_store_sk = sc.ss_store_sk AND i_item_sk = sc.ss_item_sk
+ORDER BY s_store_name NULLS FIRST, i_item_desc NULLS FIRST, sc.ss_store_sk, sc.ss_item_sk
+LIMIT 100

@@ -1,0 +1,11 @@
+-- Store line counts in eight morning half-hours at stores named 'ese'.
+SELECT count(*) FILTER (WHERE ss_sold_time_sk >= 30600 AND ss_sold_time_sk < 32400) AS h8_30_to_9,
+       count(*) FILTER (WHERE ss_sold_time_sk >= 32400 AND ss_sold_time_sk < 34200) AS h9_to_9_30,
+       count(*) FILTER (WHERE ss_sold_time_sk >= 34200 AND ss_sold_time_sk < 36000) AS h9_30_to_10,
+       count(*) FILTER (WHERE ss_sold_time_sk >= 36000 AND ss_sold_time_sk < 37800) AS h10_to_10_30,
+       count(*) FILTER (WHERE ss_sold_time_sk >= 37800 AND ss_sold_time_sk < 39600) AS h10_30_to_11,
+       count(*) FILTER (WHERE ss_sold_time_sk >= 39600 AND ss_sold_time_sk < 41400) AS h11_to_11_30,
+       count(*) FILTER (WHERE ss_sold_time_sk >= 41400 AND ss_sold_time_sk < 43200) AS h11_30_to_12,
+       count(*) FILTER (WHERE ss_sold_time_sk >= 43200 AND ss_sold_time_sk < 45000) AS h12_to_12_30
+FROM store_sales, store
+WHERE ss_store_sk = s_store_sk AND s_store_name = 'ese'

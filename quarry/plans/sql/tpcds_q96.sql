@@ -1,0 +1,4 @@
+-- Store lines sold 20:30-20:59 at stores named 'ese'.
+SELECT count(*) AS count
+FROM store_sales, store
+WHERE ss_store_sk = s_store_sk AND ss_sold_time_sk BETWEEN 73800 AND 75599 AND s_store_name = 'ese'

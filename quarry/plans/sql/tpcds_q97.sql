@@ -1,0 +1,13 @@
+-- Customer-item pairs of months 1200-1211 bought only in store, only on the web, or both.
+WITH ssci AS (
+  SELECT DISTINCT ss_customer_sk AS customer_sk, ss_item_sk AS item_sk FROM store_sales, date_dim
+  WHERE ss_sold_date_sk = d_date_sk AND d_month_seq BETWEEN 1200 AND 1211 AND ss_customer_sk IS NOT NULL
+),
+wsci AS (
+  SELECT DISTINCT ws_bill_customer_sk AS customer_sk, ws_item_sk AS item_sk FROM web_sales, date_dim
+  WHERE ws_sold_date_sk = d_date_sk AND d_month_seq BETWEEN 1200 AND 1211 AND ws_bill_customer_sk IS NOT NULL
+)
+SELECT sum(CASE WHEN s.customer_sk IS NOT NULL AND w.customer_sk IS NULL THEN 1 ELSE 0 END) AS store_only,
+       sum(CASE WHEN s.customer_sk IS NULL AND w.customer_sk IS NOT NULL THEN 1 ELSE 0 END) AS web_only,
+       sum(CASE WHEN s.customer_sk IS NOT NULL AND w.customer_sk IS NOT NULL THEN 1 ELSE 0 END) AS store_and_web
+FROM ssci s FULL OUTER JOIN wsci w ON s.customer_sk = w.customer_sk AND s.item_sk = w.item_sk
