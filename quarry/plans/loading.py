@@ -101,16 +101,6 @@ def run_materialize_table(spark: SparkSession, root: str) -> DataFrame:
                                      sales_of_year(t.store_sales, t.date_dim))
 
 
-def rankings_as_kv_lines(rankings: DataFrame) -> DataFrame:
-    return rankings.select(F.concat_ws(",", F.col("pageRank").cast("string"), F.col("pageURL")).alias("line"))
-
-
-def run_delimited_table_lifecycle(spark: SparkSession, root: str) -> DataFrame:
-    location = f"{new_work_dir(spark, 'kv-table')}/kv"
-    return catalog.delimited_table_lifecycle(
-        spark, rankings_as_kv_lines(read_table(spark, root, "rankings")), location)
-
-
 def convert_types(df: DataFrame, decimal_to_double: bool = True, date_to_string: bool = True) -> DataFrame:
     """Decimals to doubles and dates to ``yyyy-MM-dd`` strings, for engines
     without those types; other columns, their order and the rows unchanged."""
