@@ -64,7 +64,9 @@ def _data_schema(spark: SparkSession, path: str) -> set[str]:
 def register_tables(spark: SparkSession, root: str, database: str = WORK_DATABASE,
                     names: list[str] | None = None) -> list[str]:
     """Register every table folder (or file) under ``root`` as an external
-    Parquet table named after it, discovering ``key=value`` partitions.
+    Parquet table named after it. Spark infers the schema and the
+    ``key=value`` partition columns from the files; the partitions found on
+    disk are then added to the catalog.
 
     Registering again replaces the catalog entries (the files are never
     touched). Returns the qualified table names."""
@@ -78,8 +80,7 @@ def register_tables(spark: SparkSession, root: str, database: str = WORK_DATABAS
         qualified = f"`{database}`.`{table}`"
         spark.sql(f"DROP TABLE IF EXISTS {qualified}")
         parts = _partition_columns_on_disk(spark, path)
-        clause = f" PARTITIONED BY ({', '.join(parts)})" if parts else ""
-        spark.sql(f"CREATE TABLE {qualified} USING parquet{clause} LOCATION '{path}'")
+        spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{path}'")
         if parts:
             spark.sql(f"MSCK REPAIR TABLE {qualified}")
         registered.append(f"{database}.{table}")

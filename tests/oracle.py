@@ -26,6 +26,8 @@ def duckdb_result(sql: str, root: str):
 
 
 def _norm(v):
+    if hasattr(v, "toArray"):
+        return tuple(float(x) for x in v.toArray())
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v)
     if isinstance(v, decimal.Decimal):
