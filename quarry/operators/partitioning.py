@@ -1,0 +1,20 @@
+"""Partitioning helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_for_cpu(df: DataFrame, factor: int = 2) -> DataFrame:
+    """Spread rows over all task slots before CPU-heavy per-row work
+    (tokenizing, hashing long texts).
+
+    A scan of a few large files can yield fewer splits than there are
+    cores, leaving most of them idle while a handful of tasks split whole
+    texts. When that happens the rows are redistributed round-robin; when
+    the scan already has enough splits (the normal case on a cluster) the
+    DataFrame is returned unchanged and no shuffle is added."""
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots * factor)

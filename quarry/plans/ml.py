@@ -32,6 +32,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.text import lower_ascii_split
+from quarry.operators.partitioning import spread_for_cpu
 from quarry.session import ensure_checkpoint_dir
 from quarry.sources.tables import Tables, read_table
 
@@ -82,7 +83,7 @@ def rmse(predictions: DataFrame, label: str = "label", prediction: str = "predic
 def tokenize(documents: DataFrame) -> DataFrame:
     """Lower-cased text split on single ASCII white-space characters; empty
     tokens from repeated or leading separators are kept."""
-    return documents.select("doc_id", lower_ascii_split(F.col("text")).alias("tokens"))
+    return spread_for_cpu(documents).select("doc_id", lower_ascii_split(F.col("text")).alias("tokens"))
 
 
 def hashed_term_counts(tokens: DataFrame, num_features: int = HASHED_FEATURES) -> DataFrame:

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.text import line_total, text_lines, whitespace_words
+from quarry.functions.text import WHITESPACE_CLASS, line_total, text_lines
+from quarry.operators.partitioning import spread_for_cpu
 from quarry.session import new_work_dir
 from quarry.sources.tables import read_table
 
@@ -21,6 +22,13 @@ def document_lines(documents: DataFrame) -> DataFrame:
     return documents.select("doc_id", F.posexplode(text_lines(F.col("text"))).alias("line_no", "line"))
 
 
+def _words(documents: DataFrame, *keep: str) -> DataFrame:
+    """One row per white-space separated word (empty pieces from leading or
+    trailing white space are dropped after the explode, in generated code)."""
+    pieces = spread_for_cpu(documents).select(*keep, F.explode(F.split(F.col("text"), WHITESPACE_CLASS + "+", -1)).alias("word"))
+    return pieces.filter(F.col("word") != F.lit(""))
+
+
 def line_count(documents: DataFrame) -> DataFrame:
     """Total number of lines over all document texts."""
     return documents.agg(F.coalesce(F.sum(line_total(F.col("text"))), F.lit(0)).cast("bigint").alias("lines"))
@@ -28,8 +36,7 @@ def line_count(documents: DataFrame) -> DataFrame:
 
 def word_count(documents: DataFrame) -> DataFrame:
     """Occurrences of each white-space separated word, case kept."""
-    return (documents.select(F.explode(whitespace_words(F.col("text"))).alias("word"))
-            .groupBy("word").agg(F.count(F.lit(1)).alias("count")))
+    return (_words(documents).groupBy("word").agg(F.count(F.lit(1)).alias("count")))
 
 
 def word_count_single_space(documents: DataFrame) -> DataFrame:
@@ -44,8 +51,7 @@ def word_count_single_space(documents: DataFrame) -> DataFrame:
 def partial_counts(documents: DataFrame) -> DataFrame:
     """Mapper output: one ``word<TAB>n`` line per document and distinct word,
     with n the word's count in that document."""
-    return (documents.select("doc_id", F.explode(whitespace_words(F.col("text"))).alias("word"))
-            .groupBy("doc_id", "word").agg(F.count(F.lit(1)).alias("n"))
+    return (_words(documents, "doc_id").groupBy("doc_id", "word").agg(F.count(F.lit(1)).alias("n"))
             .select(F.concat(F.col("word"), F.lit("\t"), F.col("n").cast("string")).alias("line")))
 
 

@@ -86,27 +86,52 @@ def parse_lines(lines: DataFrame, fields: list[Field], line_col: str = "line",
     n = len(fields)
     staged = lines.select(*keep, F.col(line_col).alias("_line"),
                           split_fields(F.col(line_col), sep).alias("_f"))
-    texts = {f.name: F.trim(F.get(F.col("_f"), i)) for i, f in enumerate(fields)}
-
-    checks = [F.when(F.size("_f") == 0, F.lit("empty line")),
-              F.when(F.size("_f") != n,
-                     F.concat(F.lit(f"expected {n} fields, found "), F.size("_f").cast("string")))]
-    for f in fields:
-        text = texts[f.name]
-        bad = (text != "") & (~text.rlike(f.pattern()) | text.try_cast(f.type).isNull())
-        checks.append(F.when(bad, F.lit(f"bad {f.name}")))
+    staged = staged.select(*keep, "_line", F.size("_f").alias("_n"),
+                           F.transform("_f", lambda x: F.trim(x)).alias("_t"))
+    # Fields are checked run by run (consecutive fields of one type) with an
+    # array lambda each, which keeps the generated code small however many
+    # fields a line has; the first failing field names the reason.
+    flags = []
+    for start, run in _type_runs(fields):
+        f = run[0]
+        part = F.slice(F.col("_t"), start + 1, len(run))
+        flags.append(F.transform(part, _field_ok(f)))
+    first_bad = F.array_position(F.concat(*flags), F.lit(False))
+    names = F.array(*[F.lit(f.name) for f in fields])
+    checks = [F.when(F.col("_n") == 0, F.lit("empty line")),
+              F.when(F.col("_n") != n,
+                     F.concat(F.lit(f"expected {n} fields, found "), F.col("_n").cast("string"))),
+              F.when(first_bad > 0, F.concat(F.lit("bad "), F.element_at(names, first_bad.cast("int"))))]
+    for i, f in enumerate(fields):
         if f.required:
-            checks.append(F.when(text == "", F.lit(f"missing {f.name}")))
+            checks.append(F.when(F.get(F.col("_t"), i) == F.lit(""), F.lit(f"missing {f.name}")))
     staged = staged.withColumn("_reason", F.coalesce(*checks))
 
     rows = staged.filter(F.col("_reason").isNull()).select(
-        *[F.when(texts[f.name] == "", F.lit(None).cast(f.type))
-          .otherwise(texts[f.name].try_cast(f.type)).alias(f.name) for f in fields])
+        *[F.get(F.col("_t"), i).try_cast(f.type).alias(f.name) for i, f in enumerate(fields)])
     quarantine = staged.filter(F.col("_reason").isNotNull()).select(
         *keep, F.col("_line").alias("line"), F.col("_reason").alias("reason"))
     return rows, quarantine
 
 
+def _field_ok(f: Field):
+    """Lambda for one field text: empty, or parses as the field's type."""
+    def ok(x: Column) -> Column:
+        return (x == F.lit("")) | (x.rlike(f.pattern()) & x.try_cast(f.type).isNotNull())
+    return ok
+
+
+def _type_runs(fields: list[Field]) -> list[tuple[int, list[Field]]]:
+    """Consecutive fields sharing a type, as (start index, fields)."""
+    runs: list[tuple[int, list[Field]]] = []
+    for i, f in enumerate(fields):
+        if runs and runs[-1][1][0].type == f.type:
+            runs[-1][1].append(f)
+        else:
+            runs.append((i, [f]))
+    return runs
+
+
 def parse_web_returns(web_return_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Typed web returns and quarantined lines from the raw export."""
     return parse_lines(web_return_lines, WEB_RETURN_FIELDS)
