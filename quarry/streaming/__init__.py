@@ -1,0 +1,5 @@
+"""Streaming entry points.
+
+The analytics in this library are bounded batch jobs over tables; none
+keeps state across micro-batches, so this package holds no operators.
+"""
