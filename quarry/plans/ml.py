@@ -18,7 +18,7 @@ from pyspark.ml.classification import (
 from pyspark.ml.clustering import LDA, GaussianMixture, KMeans
 from pyspark.ml.feature import (
     BucketedRandomProjectionLSH, Bucketizer, CountVectorizerModel, HashingTF, OneHotEncoder,
-    StringIndexer, VectorAssembler, Word2Vec,
+    StringIndexer, VectorAssembler, VectorSlicer, Word2Vec,
 )
 from pyspark.ml.fpm import FPGrowth
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -237,20 +237,49 @@ def logistic(embeddings: DataFrame, reg_param: float = 0.01, max_iter: int = 100
     return _classify(lr, train, test, ["vec_id", "label"])
 
 
+def hashed_index(token: Column, num_features: int = HASHED_FEATURES) -> Column:
+    """The hashed term-count index of a token: MurmurHash3 (x86, seed 42) of
+    its UTF-8 bytes, made non-negative modulo ``num_features``; Spark SQL's
+    ``hash`` computes the same hash as the term hasher."""
+    return F.pmod(F.hash(token), F.lit(num_features))
+
+
 def _labelled_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    feats = hashed_term_counts(tokenize(documents))
-    return feats.join(labels, "doc_id")
+    toks = tokenize(documents).join(labels, "doc_id")
+    return hashed_term_counts(toks.select("doc_id", "tokens")).join(labels, "doc_id").join(
+        toks.select("doc_id", "tokens"), "doc_id")
+
+
+def _compact(train: DataFrame, test: DataFrame, num_features: int = HASHED_FEATURES):
+    """Restrict hashed features to the indices that occur in training.
+
+    A linear model with L2 regularization gives every feature absent from
+    training a zero weight, so fitting in that subspace yields the same
+    model while each optimizer step moves far shorter vectors. The index
+    set (at most ``num_features`` integers) is found with a distributed
+    distinct over the training tokens."""
+    used = (train.select(F.explode("tokens").alias("t")).select(hashed_index(F.col("t"), num_features).alias("i"))
+            .distinct().orderBy("i"))
+    indices = [r["i"] for r in used.collect()]
+    slicer = VectorSlicer(inputCol="features", outputCol="active", indices=indices)
+    def apply(df):
+        return slicer.transform(df).drop("features").withColumnRenamed("active", "features")
+    return apply(train), apply(test)
 
 
 def linear_svc_quality(documents: DataFrame, labels: DataFrame, reg_param: float = 0.1,
                        max_iter: int = 100, tol: float = 1e-6) -> DataFrame:
+    """Linear SVM for document quality on hashed term counts, fitted in the
+    subspace of features present in training (see :func:`_compact`)."""
     data = _labelled_documents(documents, labels).withColumn("label", F.col("quality").cast("double"))
-    train, test = holdout(data, "doc_id")
+    train, test = _compact(*holdout(data, "doc_id"))
     svc = LinearSVC(regParam=reg_param, maxIter=max_iter, tol=tol)
     return _classify(svc, train, test, ["doc_id", "quality"])
 
 
 def bayes_toxic(documents: DataFrame, labels: DataFrame, smoothing: float = 1.0) -> DataFrame:
+    """Multinomial Bayes on the full hashed term counts, so the smoothing
+    denominator counts all ``num_features`` indices."""
     data = _labelled_documents(documents, labels).withColumn("label", F.col("toxic").cast("double"))
     train, test = holdout(data, "doc_id")
     nb = NaiveBayes(smoothing=smoothing, modelType="multinomial")
