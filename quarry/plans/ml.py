@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from functools import reduce
 
+import numpy as np
+
 from pyspark.ml.classification import (
     DecisionTreeClassifier, GBTClassifier, LinearSVC, LogisticRegression, NaiveBayes,
     RandomForestClassifier,
@@ -237,31 +239,22 @@ def logistic(embeddings: DataFrame, reg_param: float = 0.01, max_iter: int = 100
     return _classify(lr, train, test, ["vec_id", "label"])
 
 
-def hashed_index(token: Column, num_features: int = HASHED_FEATURES) -> Column:
-    """The hashed term-count index of a token: MurmurHash3 (x86, seed 42) of
-    its UTF-8 bytes, made non-negative modulo ``num_features``; Spark SQL's
-    ``hash`` computes the same hash as the term hasher."""
-    return F.pmod(F.hash(token), F.lit(num_features))
-
-
 def _labelled_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    toks = tokenize(documents).join(labels, "doc_id")
-    return hashed_term_counts(toks.select("doc_id", "tokens")).join(labels, "doc_id").join(
-        toks.select("doc_id", "tokens"), "doc_id")
+    return hashed_term_counts(tokenize(documents).join(labels.select("doc_id"), "doc_id")).join(labels, "doc_id")
 
 
-def _compact(train: DataFrame, test: DataFrame, num_features: int = HASHED_FEATURES):
+def _compact(train: DataFrame, test: DataFrame):
     """Restrict hashed features to the indices that occur in training.
 
     A linear model with L2 regularization gives every feature absent from
     training a zero weight, so fitting in that subspace yields the same
-    model while each optimizer step moves far shorter vectors. The index
-    set (at most ``num_features`` integers) is found with a distributed
-    distinct over the training tokens."""
-    used = (train.select(F.explode("tokens").alias("t")).select(hashed_index(F.col("t"), num_features).alias("i"))
-            .distinct().orderBy("i"))
-    indices = [r["i"] for r in used.collect()]
+    model while each optimizer step moves far shorter vectors. The indices
+    come from a distributed count of non-zeros per feature (one vector of
+    the feature-space size reaches the driver)."""
+    nnz = train.select(Summarizer.numNonZeros(F.col("features")).alias("n")).first()["n"]
+    indices = [int(i) for i in np.flatnonzero(nnz.toArray())]
     slicer = VectorSlicer(inputCol="features", outputCol="active", indices=indices)
+
     def apply(df):
         return slicer.transform(df).drop("features").withColumnRenamed("active", "features")
     return apply(train), apply(test)
