@@ -117,3 +117,72 @@ def convert_types(df: DataFrame, decimal_to_double: bool = True, date_to_string:
 
 def run_convert_types(spark: SparkSession, root: str) -> DataFrame:
     return convert_types(read_table(spark, root, "item"))
+
+
+def scan_tables(spark: SparkSession, root: str, names: list[str] | None = None) -> DataFrame:
+    """Expose every table under ``root`` as a temporary view named after it
+    and report each view's row count."""
+    counts = None
+    for name, path in catalog.list_table_folders(spark, root).items():
+        if names is not None and name not in names:
+            continue
+        spark.read.parquet(path).createOrReplaceTempView(name)
+        one = spark.table(name).agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(name).alias("table_name"), "row_count")
+        counts = one if counts is None else counts.unionByName(one)
+    return counts
+
+
+def run_scan_tables(spark: SparkSession, root: str) -> DataFrame:
+    return scan_tables(spark, root)
+
+
+def run_write_table(spark: SparkSession, root: str) -> DataFrame:
+    """Write store sales whole, then try again in skip-if-present mode, and
+    report what the folder holds."""
+    path = f"{new_work_dir(spark, 'table')}/store_sales"
+    sales = read_table(spark, root, "store_sales")
+    first = write_table(sales, path, mode="overwrite")
+    second = write_table(sales.limit(1), path, mode="ignore")
+    return (spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count"))
+            .select(F.lit(first).alias("written"), F.lit(second).alias("rewritten"), "row_count"))
+
+
+RUN_RECORD_SCHEMA = (
+    "timestamp bigint, iteration int, tags map<string,string>, "
+    "configuration struct<sparkVersion: string, sqlConf: map<string,string>, defaultParallelism: int>, "
+    "results array<struct<name: string, mode: string, parameters: map<string,string>, joinTypes: array<string>, "
+    "tables: array<string>, parsingTime: double, analysisTime: double, optimizationTime: double, "
+    "planningTime: double, executionTime: double, result: bigint, "
+    "breakDown: array<struct<nodeName: string, nodeNameWithArgs: string, index: int, children: array<int>, "
+    "executionTime: double, delta: double>>, queryExecution: string, "
+    "failure: struct<className: string, message: string>>>"
+)
+
+
+def write_run_records(records: DataFrame, path: str, mode: str = "append") -> None:
+    """Store run records as JSON lines partitioned by run timestamp."""
+    records.write.mode(mode).partitionBy("timestamp").json(path)
+
+
+def read_run_records(spark: SparkSession, path: str) -> DataFrame:
+    """Read stored run records back with the declared schema (inference
+    would turn the maps into structs)."""
+    return spark.read.schema(RUN_RECORD_SCHEMA).json(path).select(
+        "timestamp", "iteration", "tags", "configuration", "results")
+
+
+def run_nested_json_roundtrip(spark: SparkSession, root: str) -> DataFrame:
+    path = f"{new_work_dir(spark, 'runs-json')}/runs"
+    write_run_records(read_table(spark, root, "run_records"), path, mode="overwrite")
+    return read_run_records(spark, path)
+
+
+def range_source(spark: SparkSession, end: int, start: int = 0, partitions: int | None = None) -> DataFrame:
+    """Integers start..end-1 in ``partitions`` partitions."""
+    return spark.range(start, end, 1, partitions) if partitions else spark.range(start, end)
+
+
+def run_range_source(spark: SparkSession, root: str) -> DataFrame:
+    n = read_table(spark, root, "store_sales").count()
+    return range_source(spark, n, partitions=int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -107,3 +107,28 @@ def run_dataset_performance(spark: SparkSession, root: str) -> DataFrame:
 
 def run_geometric_mean(spark: SparkSession, root: str) -> DataFrame:
     return store_price_geometric_mean(read_table(spark, root, "store_sales"))
+
+
+def run_join_key_types(spark: SparkSession, root: str) -> DataFrame:
+    """Self-joins on the id cast to int, long, string and double."""
+    return run_join_performance(spark, root).filter(F.col("variant") == "key_type")
+
+
+def run_join_fanout(spark: SparkSession, root: str) -> DataFrame:
+    """Joins with 1 to 16 matches per key."""
+    return run_join_performance(spark, root).filter(F.col("variant") == "fanout")
+
+
+def run_join_wide_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Joins of rows carrying payloads of 1 to 1,024 characters."""
+    return run_join_performance(spark, root).filter(F.col("variant") == "payload")
+
+
+def run_many_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Grouped averages with 10 to 1,000 groups."""
+    return run_aggregation_performance(spark, root).filter(F.col("groups") > 2)
+
+
+def run_two_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Grouped average with two very large groups."""
+    return run_aggregation_performance(spark, root).filter(F.col("groups") == 2)

@@ -290,3 +290,15 @@ def test_temperature_counts_distinct_allowed_accesses(spark):
            .withColumn("access_ts", F.col("access_ts").cast("timestamp_ntz")))
     got = {r["path"]: (r["accesses"], r["temperature"]) for r in files.file_temperature(acc, listing, hot=2, warm=1).collect()}
     assert got == {"/f1": (2, "hot"), "/f2": (0, "cold")}
+
+
+def test_run_records_json_round_trip(spark, odd, tmp_path):
+    original = spark.read.parquet(f"{odd}/run_records.parquet")
+    path = fresh(tmp_path, "runs")
+    loading.write_run_records(original, path, mode="overwrite")
+    back = loading.read_run_records(spark, path)
+    assert dict(back.dtypes)["tags"].startswith("map")
+    key = lambda r: (r["timestamp"], r["iteration"], str(r["results"]))
+    assert sorted(back.collect(), key=key) == sorted(original.collect(), key=key)
+    folders = {p.name for p in (tmp_path / path.rsplit("/", 1)[1]).iterdir() if p.name.startswith("timestamp=")}
+    assert len(folders) == original.select("timestamp").distinct().count()
