@@ -302,3 +302,27 @@ def test_run_records_json_round_trip(spark, odd, tmp_path):
     assert sorted(back.collect(), key=key) == sorted(original.collect(), key=key)
     folders = {p.name for p in (tmp_path / path.rsplit("/", 1)[1]).iterdir() if p.name.startswith("timestamp=")}
     assert len(folders) == original.select("timestamp").distinct().count()
+
+
+def test_query_suite_records_and_resumes(spark, sf001, tmp_path):
+    from quarry.plans import suite
+    out = fresh(tmp_path, "suite")
+    names = ["tpcds_ss_max", "tpcds_q96"]
+    rows = suite.run_query_suite(spark, sf001, names, iterations=2, out_dir=out, run_timestamp=1234).collect()
+    assert sorted((r["iteration"], r["name"]) for r in rows) == [(1, "tpcds_q96"), (1, "tpcds_ss_max"),
+                                                                 (2, "tpcds_q96"), (2, "tpcds_ss_max")]
+    assert all(not r["failed"] and r["execution_ms"] > 0 for r in rows)
+    by_name = {}
+    for r in rows:
+        by_name.setdefault(r["name"], set()).add(r["result"])
+    assert all(len(v) == 1 for v in by_name.values())
+    expected = fingerprint(retail.run_ss_max(spark, sf001)).first()["fingerprint"]
+    assert by_name["tpcds_ss_max"] == {expected}
+    # a restart with the same run skips the recorded iterations and adds the missing one
+    again = suite.run_query_suite(spark, sf001, names, iterations=3, out_dir=out, run_timestamp=1234).collect()
+    assert len(again) == 6
+    assert loading.read_run_records(spark, out).count() == 3
+    # a report past its timeout is recorded as a failure with no times
+    slow = suite.run_query_suite(spark, sf001, ["tpch_q18"], iterations=1, out_dir=out, run_timestamp=99,
+                                 timeout_s=0.001).collect()
+    assert slow[0]["failed"] and slow[0]["result"] is None and slow[0]["execution_ms"] is None
