@@ -158,14 +158,16 @@ def join_theta(spark: SparkSession, root: str) -> DataFrame:
 
 
 def join_band(spark: SparkSession, root: str) -> DataFrame:
-    """Equal key plus a value band: items whose web revenue is within 10% of
-    their store revenue."""
+    """Equal key plus a value band: items whose mean web unit price is within
+    10% of their mean store unit price."""
     t = Tables(spark, root)
-    s = t.store_sales.groupBy(F.col("ss_item_sk").alias("item")).agg(F.sum("ss_ext_sales_price").alias("store_rev"))
-    w = t.web_sales.groupBy(F.col("ws_item_sk").alias("w_item")).agg(F.sum("ws_ext_sales_price").alias("web_rev"))
+    s = t.store_sales.groupBy(F.col("ss_item_sk").alias("item")).agg(
+        F.avg("ss_sales_price").cast("double").alias("store_price"))
+    w = t.web_sales.groupBy(F.col("ws_item_sk").alias("w_item")).agg(
+        F.avg("ws_sales_price").cast("double").alias("web_price"))
     return s.join(w, (F.col("item") == F.col("w_item"))
-                  & F.col("web_rev").between(F.col("store_rev") * 0.9, F.col("store_rev") * 1.1)) \
-        .select("item", "store_rev", "web_rev")
+                  & F.col("web_price").between(F.col("store_price") * 0.9, F.col("store_price") * 1.1)) \
+        .select("item", "store_price", "web_price")
 
 
 def join_cross(spark: SparkSession, root: str) -> DataFrame:

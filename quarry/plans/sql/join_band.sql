@@ -1,5 +1,5 @@
--- Items whose web revenue is within 10% of their store revenue.
-SELECT item, store_rev, web_rev
-FROM (SELECT ss_item_sk AS item, sum(ss_ext_sales_price) AS store_rev FROM store_sales GROUP BY ss_item_sk) s
-JOIN (SELECT ws_item_sk AS w_item, sum(ws_ext_sales_price) AS web_rev FROM web_sales GROUP BY ws_item_sk) w
-ON item = w_item AND web_rev BETWEEN store_rev * 0.9 AND store_rev * 1.1
+-- Items whose mean web unit price is within 10% of their mean store unit price.
+SELECT item, store_price, web_price
+FROM (SELECT ss_item_sk AS item, CAST(avg(ss_sales_price) AS DOUBLE) AS store_price FROM store_sales GROUP BY ss_item_sk) s
+JOIN (SELECT ws_item_sk AS w_item, CAST(avg(ws_sales_price) AS DOUBLE) AS web_price FROM web_sales GROUP BY ws_item_sk) w
+ON item = w_item AND web_price BETWEEN store_price * 0.9 AND store_price * 1.1
