@@ -263,6 +263,7 @@ def test_pack_plan_matches_greedy_fill(spark, odd, tmp_path):
 
 
 def test_packed_bytes_read_back_exactly(spark, tmp_path):
+    # made-up file contents for the test
     data = [("/d/a.txt", b"hello"), ("/d/b.txt", b""), ("/d/c.txt", "hé\r\n".encode()), ("/e/x.bin", bytes(range(256)))]
     df = spark.createDataFrame(data, "path string, content binary")
     out = fresh(tmp_path, "blobs")
@@ -274,6 +275,7 @@ def test_packed_bytes_read_back_exactly(spark, tmp_path):
 
 
 def test_directory_summary_counts_itself(spark):
+    # a made-up listing with a space in a name and a repeated row
     rows = [("/top", "d", 0), ("/top/a", "d", 0), ("/top/a/x", "-", 0), ("/top/a/y", "-", 0),
             ("/top/a b", "d", 0), ("/top/a b/z", "-", 7), ("/top/a/x", "-", 0)]
     listing = spark.createDataFrame(rows, "path string, kind string, size_bytes long")
@@ -282,6 +284,7 @@ def test_directory_summary_counts_itself(spark):
 
 
 def test_temperature_counts_distinct_allowed_accesses(spark):
+    # made-up listing and access log rows for the test
     listing = spark.createDataFrame([("/f1", "-"), ("/f2", "-"), ("/d", "d")], "path string, kind string")
     acc_rows = [("2024-01-01 00:00:00", "/f1", True, "u")] * 3 + [("2024-01-01 00:00:01", "/f1", True, "u"),
                                                                ("2024-01-01 00:00:02", "/f1", False, "u"),
