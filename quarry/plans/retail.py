@@ -1031,3 +1031,110 @@ def run_preset_pruned(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return pruned_store_reports(t.store_sales, t.store_returns, t.item, t.store, t.date_dim,
                                 julian_day("1999-01-01"), julian_day("2000-12-31"))
+
+
+# Quantity bands of q28 with their list-price, coupon and wholesale-cost
+# windows (each window is [start, start + width]): values of the benchmark.
+Q28_BANDS = [
+    ((0, 5), 8, 459, 57), ((6, 10), 90, 2323, 31), ((11, 15), 142, 12214, 79),
+    ((16, 20), 135, 6071, 38), ((21, 25), 122, 836, 17), ((26, 30), 154, 7326, 7),
+]
+
+
+def price_band_statistics(store_sales: DataFrame, bands=None) -> DataFrame:
+    """q28: mean, count and distinct count of list price in six quantity
+    bands, each with alternative price, coupon and cost windows. All
+    eighteen aggregates come from one scan instead of six joined scans."""
+    bands = bands or Q28_BANDS
+    aggs = []
+    for k, ((lo, hi), lp, ca, wc) in enumerate(bands, start=1):
+        cond = (F.col("ss_quantity").between(lo, hi)
+                & (F.col("ss_list_price").between(lp, lp + 10) | F.col("ss_coupon_amt").between(ca, ca + 1000)
+                   | F.col("ss_wholesale_cost").between(wc, wc + 20)))
+        price = F.when(cond, F.col("ss_list_price"))
+        aggs += [F.avg(price).alias(f"b{k}_lp"), F.count(price).alias(f"b{k}_cnt"),
+                 F.count_distinct(price).alias(f"b{k}_cntd")]
+    return store_sales.agg(*aggs)
+
+
+# Category, class and brand combinations of q53 and q63: values of the benchmark.
+Q53_GROUPS = [
+    (("Books", "Children", "Electronics"), ("personal", "portable", "reference", "self-help"),
+     ("scholaramalgamalg #14", "scholaramalgamalg #7", "exportiunivamalg #9", "scholaramalgamalg #9")),
+    (("Women", "Music", "Men"), ("accessories", "classical", "fragrances", "pants"),
+     ("amalgimporto #1", "edu packscholar #1", "exportiimporto #1", "importoamalg #1")),
+]
+
+
+def _period_outliers(store_sales, item, store, date_dim, key: str, period: str, avg_name: str,
+                     month_lo: int, month_hi: int):
+    cond = None
+    for cats, classes, brands in Q53_GROUPS:
+        c = F.col("i_category").isin(*cats) & F.col("i_class").isin(*classes) & F.col("i_brand").isin(*brands)
+        cond = c if cond is None else (cond | c)
+    days = _month_range(date_dim, month_lo, month_hi).select("d_date_sk", period)
+    grouped = (store_sales.filter(_seq_key_range("ss_sold_date_sk", month_lo, month_hi))
+               .join(days, F.col("ss_sold_date_sk") == F.col("d_date_sk"))
+               .join(item.filter(cond).select("i_item_sk", key), F.col("ss_item_sk") == F.col("i_item_sk"))
+               .join(store.select("s_store_sk"), F.col("ss_store_sk") == F.col("s_store_sk"), "left_semi")
+               .groupBy(key, period).agg(F.sum("ss_sales_price").alias("sum_sales")))
+    mean = F.avg("sum_sales").over(Window.partitionBy(key))
+    return (grouped.withColumn(avg_name, mean)
+            .filter((F.col(avg_name) > 0) & (F.abs(F.col("sum_sales") - F.col(avg_name)) / F.col(avg_name) > 0.1))
+            .select(key, "sum_sales", avg_name))
+
+
+def manufacturer_quarter_outliers(store_sales: DataFrame, item: DataFrame, store: DataFrame, date_dim: DataFrame,
+                                  month_lo: int = 1200, month_hi: int = 1211, limit: int = 100) -> DataFrame:
+    """q53: maker quarters over 10% from the maker's quarterly mean."""
+    return (_period_outliers(store_sales, item, store, date_dim, "i_manufact_id", "d_qoy", "avg_quarterly_sales",
+                             month_lo, month_hi)
+            .orderBy("avg_quarterly_sales", "sum_sales", "i_manufact_id").limit(limit))
+
+
+def manager_month_outliers(store_sales: DataFrame, item: DataFrame, store: DataFrame, date_dim: DataFrame,
+                           month_lo: int = 1200, month_hi: int = 1211, limit: int = 100) -> DataFrame:
+    """q63: manager months over 10% from the manager's monthly mean."""
+    return (_period_outliers(store_sales, item, store, date_dim, "i_manager_id", "d_moy", "avg_monthly_sales",
+                             month_lo, month_hi)
+            .orderBy("i_manager_id", "avg_monthly_sales", "sum_sales").limit(limit))
+
+
+def self_join_many_count(store_sales: DataFrame) -> DataFrame:
+    """Many-to-many self-join on item, counted: an item sold k times gives
+    k*k ordered pairs, so one aggregation replaces a join whose output
+    grows with the square of the most popular item's sales."""
+    return (store_sales.groupBy("ss_item_sk").agg(F.count(F.lit(1)).alias("k"))
+            .agg(F.coalesce(F.sum(F.col("k") * F.col("k")), F.lit(0)).cast("bigint").alias("pairs")))
+
+
+def two_dimension_probe(store_sales: DataFrame, date_dim: DataFrame, item: DataFrame, year: int = 2000) -> DataFrame:
+    """Fact lines of a year joined to the calendar and item dimensions."""
+    days = _days(date_dim, F.col("d_year") == year).select("d_date_sk", "d_date")
+    return (store_sales.filter(_year_key_range("ss_sold_date_sk", year))
+            .join(days, F.col("ss_sold_date_sk") == F.col("d_date_sk"))
+            .join(item.select("i_item_sk", "i_brand"), F.col("ss_item_sk") == F.col("i_item_sk"))
+            .select("ss_ticket_number", "ss_item_sk", "d_date", "i_brand", "ss_net_paid"))
+
+
+def run_q28(spark: SparkSession, root: str) -> DataFrame:
+    return price_band_statistics(Tables(spark, root).store_sales)
+
+
+def run_q53(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return manufacturer_quarter_outliers(t.store_sales, t.item, t.store, t.date_dim)
+
+
+def run_q63(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return manager_month_outliers(t.store_sales, t.item, t.store, t.date_dim)
+
+
+def run_self_join_many(spark: SparkSession, root: str) -> DataFrame:
+    return self_join_many_count(Tables(spark, root).store_sales)
+
+
+def run_two_dimensions(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return two_dimension_probe(t.store_sales, t.date_dim, t.item)
