@@ -1138,3 +1138,38 @@ def run_self_join_many(spark: SparkSession, root: str) -> DataFrame:
 def run_two_dimensions(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return two_dimension_probe(t.store_sales, t.date_dim, t.item)
+
+
+def weekday_sales_year_over_year(store_sales: DataFrame, store: DataFrame, date_dim: DataFrame,
+                                 month_lo: int = 1212, limit: int = 100) -> DataFrame:
+    """q59: per store id and week, each weekday's sales over the same
+    weekday 52 weeks later.
+
+    Weekly sums per store come first (a small table); as in the benchmark
+    wording each week is then joined back to its calendar days inside each
+    12-month window, which repeats week rows once per day in the window, and
+    the two years are matched on store id (shared by store versions)."""
+    dn = F.col("d_day_name")
+    sums = [F.sum(F.when(dn == day, F.col("ss_sales_price"))).alias(f"{day[:3].lower()}_sales") for day in WEEKDAYS]
+    weekly = (store_sales.join(date_dim.select("d_date_sk", "d_week_seq", "d_day_name"),
+                               F.col("ss_sold_date_sk") == F.col("d_date_sk"))
+              .groupBy("d_week_seq", "ss_store_sk").agg(*sums))
+    cols = [f"{day[:3].lower()}_sales" for day in WEEKDAYS]
+
+    def year(lo, suffix):
+        days = date_dim.filter(F.col("d_month_seq").between(lo, lo + 11)).select(F.col("d_week_seq").alias("wk"))
+        return (weekly.join(days, F.col("d_week_seq") == F.col("wk"))
+                .join(store.select("s_store_sk", "s_store_name", "s_store_id"), F.col("ss_store_sk") == F.col("s_store_sk"))
+                .select(F.col("s_store_name").alias(f"s_store_name{suffix}"), F.col("s_store_id").alias(f"s_store_id{suffix}"),
+                        F.col("d_week_seq").alias(f"d_week_seq{suffix}"), *[F.col(c).alias(f"{c}{suffix}") for c in cols]))
+
+    y, x = year(month_lo, "1"), year(month_lo + 12, "2")
+    ratios = [F.try_divide(F.col(f"{c}1"), F.col(f"{c}2")).cast("double").alias(f"{c}_ratio") for c in cols]
+    out = (y.join(x, (F.col("s_store_id1") == F.col("s_store_id2")) & (F.col("d_week_seq1") == F.col("d_week_seq2") - 52))
+           .select("s_store_name1", "s_store_id1", "d_week_seq1", *ratios))
+    return out.orderBy("s_store_name1", "s_store_id1", "d_week_seq1", *[f"{c}_ratio" for c in cols]).limit(limit)
+
+
+def run_q59(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return weekday_sales_year_over_year(t.store_sales, t.store, t.date_dim)

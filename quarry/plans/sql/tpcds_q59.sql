@@ -1,0 +1,32 @@
+-- Weekday store sales per store id and week over the same weekday 52 weeks later, months 1212-1235.
+WITH wss AS (
+  SELECT d_week_seq, ss_store_sk,
+         sum(CASE WHEN d_day_name = 'Sunday' THEN ss_sales_price END) AS sun_sales,
+         sum(CASE WHEN d_day_name = 'Monday' THEN ss_sales_price END) AS mon_sales,
+         sum(CASE WHEN d_day_name = 'Tuesday' THEN ss_sales_price END) AS tue_sales,
+         sum(CASE WHEN d_day_name = 'Wednesday' THEN ss_sales_price END) AS wed_sales,
+         sum(CASE WHEN d_day_name = 'Thursday' THEN ss_sales_price END) AS thu_sales,
+         sum(CASE WHEN d_day_name = 'Friday' THEN ss_sales_price END) AS fri_sales,
+         sum(CASE WHEN d_day_name = 'Saturday' THEN ss_sales_price END) AS sat_sales
+  FROM store_sales, date_dim WHERE d_date_sk = ss_sold_date_sk
+  GROUP BY d_week_seq, ss_store_sk
+)
+SELECT s_store_name1, s_store_id1, d_week_seq1,
+       CASE WHEN sun_sales2 = 0 THEN NULL ELSE CAST(sun_sales1 AS DOUBLE) / CAST(sun_sales2 AS DOUBLE) END AS sun_sales_ratio,
+       CASE WHEN mon_sales2 = 0 THEN NULL ELSE CAST(mon_sales1 AS DOUBLE) / CAST(mon_sales2 AS DOUBLE) END AS mon_sales_ratio,
+       CASE WHEN tue_sales2 = 0 THEN NULL ELSE CAST(tue_sales1 AS DOUBLE) / CAST(tue_sales2 AS DOUBLE) END AS tue_sales_ratio,
+       CASE WHEN wed_sales2 = 0 THEN NULL ELSE CAST(wed_sales1 AS DOUBLE) / CAST(wed_sales2 AS DOUBLE) END AS wed_sales_ratio,
+       CASE WHEN thu_sales2 = 0 THEN NULL ELSE CAST(thu_sales1 AS DOUBLE) / CAST(thu_sales2 AS DOUBLE) END AS thu_sales_ratio,
+       CASE WHEN fri_sales2 = 0 THEN NULL ELSE CAST(fri_sales1 AS DOUBLE) / CAST(fri_sales2 AS DOUBLE) END AS fri_sales_ratio,
+       CASE WHEN sat_sales2 = 0 THEN NULL ELSE CAST(sat_sales1 AS DOUBLE) / CAST(sat_sales2 AS DOUBLE) END AS sat_sales_ratio
+FROM (SELECT s_store_name AS s_store_name1, s_store_id AS s_store_id1, wss.d_week_seq AS d_week_seq1,
+         sun_sales AS sun_sales1, mon_sales AS mon_sales1, tue_sales AS tue_sales1, wed_sales AS wed_sales1, thu_sales AS thu_sales1, fri_sales AS fri_sales1, sat_sales AS sat_sales1
+  FROM wss, store, date_dim d
+  WHERE d.d_week_seq = wss.d_week_seq AND ss_store_sk = s_store_sk AND d_month_seq BETWEEN 1212 AND 1223) y,
+     (SELECT s_store_name AS s_store_name2, s_store_id AS s_store_id2, wss.d_week_seq AS d_week_seq2,
+         sun_sales AS sun_sales2, mon_sales AS mon_sales2, tue_sales AS tue_sales2, wed_sales AS wed_sales2, thu_sales AS thu_sales2, fri_sales AS fri_sales2, sat_sales AS sat_sales2
+  FROM wss, store, date_dim d
+  WHERE d.d_week_seq = wss.d_week_seq AND ss_store_sk = s_store_sk AND d_month_seq BETWEEN 1224 AND 1235) x
+WHERE s_store_id1 = s_store_id2 AND d_week_seq1 = d_week_seq2 - 52
+ORDER BY s_store_name1, s_store_id1, d_week_seq1, sun_sales_ratio NULLS FIRST, mon_sales_ratio NULLS FIRST, tue_sales_ratio NULLS FIRST, wed_sales_ratio NULLS FIRST, thu_sales_ratio NULLS FIRST, fri_sales_ratio NULLS FIRST, sat_sales_ratio NULLS FIRST
+LIMIT 100
