@@ -394,3 +394,149 @@ def generated_suite(spark: SparkSession, rows: int, seed: int = 0) -> DataFrame:
 def run_generated_suite(spark: SparkSession, root: str) -> DataFrame:
     """The model suite at a size tied to the given embeddings."""
     return generated_suite(spark, read_table(spark, root, "embeddings").count())
+
+
+# ---------------------------------------------------------------------------
+# retail star
+
+_DAY0 = 2450815  # Julian day number of 1998-01-01, the first sale day
+
+
+def _dim(spark: SparkSession, n: int, key: str, seed: int, cols: dict) -> DataFrame:
+    k = F.col("id")
+    return spark.range(1, n + 1).select(k.alias(key), *[fn(k).alias(name) for name, fn in cols.items()])
+
+
+def retail_tables(spark: SparkSession, scale: float, seed: int = 0) -> dict[str, DataFrame]:
+    """The 24 retail tables at ``scale`` (1.0 is about 2.9 million store
+    lines), with the key, measure and attribute columns the reports use.
+    Facts carry day keys over 1998-2002 and are meant to be written
+    partitioned by them."""
+    n_item, n_cust, n_addr = max(10, int(18_000 * scale)), max(10, int(100_000 * scale)), max(10, int(50_000 * scale))
+    n_store, n_wh, n_site, n_page, n_cc, n_cp, n_promo = 12, 5, 30, 60, 6, 100, max(5, int(300 * scale))
+    days = 5 * 365
+    u = lambda tag, lo, hi: (lambda k: uniform_int(seed, tag, lo, hi, k))
+    pick = lambda opts, tag: (lambda k: _pick(opts, seed, tag, k))
+    date_dim = spark.range(_DAY0 - 365, _DAY0 + 7 * 365).select(F.col("id").alias("d_date_sk")).select(
+        "d_date_sk", F.date_add(F.lit("1970-01-01").cast("date"), (F.col("d_date_sk") - 2440588).cast("int")).alias("d_date")
+    ).select("d_date_sk", "d_date", F.year("d_date").alias("d_year"), F.month("d_date").alias("d_moy"),
+             F.dayofmonth("d_date").alias("d_dom"), F.quarter("d_date").alias("d_qoy"),
+             ((F.year("d_date") - 1900) * 12 + F.month("d_date") - 1).alias("d_month_seq"),
+             F.floor((F.col("d_date_sk") - 2415021) / 7).cast("int").alias("d_week_seq"),
+             F.date_format("d_date", "EEEE").alias("d_day_name"))
+    time_dim = spark.range(86400).select(F.col("id").alias("t_time_sk"), (F.col("id") / 3600).cast("int").alias("t_hour"),
+                                         (F.pmod(F.col("id"), F.lit(3600)) / 60).cast("int").alias("t_minute"))
+    dims = {
+        "date_dim": date_dim, "time_dim": time_dim,
+        "item": _dim(spark, n_item, "i_item_sk", seed, {
+            "i_item_id": lambda k: F.format_string("ITEM%012d", k), "i_brand_id": u("i_brand", 1, 1000),
+            "i_category": pick(["Books", "Home", "Sports", "Music", "Women", "Men", "Jewelry", "Electronics"], "i_cat"),
+            "i_class_id": u("i_class", 1, 16), "i_manufact_id": u("i_mf", 1, 1000), "i_manager_id": u("i_mgr", 1, 100),
+            "i_current_price": lambda k: _money(seed, "i_price", 0.5, 99.99, k)}),
+        "store": _dim(spark, n_store, "s_store_sk", seed, {
+            "s_store_id": lambda k: F.format_string("STORE%08d", F.floor((k + 1) / 2)), "s_store_name": pick(["ese", "able", "ought", "bar"], "s_name"),
+            "s_state": pick(["TN", "WA", "OH", "MI"], "s_state"), "s_gmt_offset": lambda k: F.lit(-5).cast("decimal(5,2)")}),
+        "customer": _dim(spark, n_cust, "c_customer_sk", seed, {
+            "c_customer_id": lambda k: F.format_string("CUST%012d", k), "c_current_addr_sk": u("c_addr", 1, n_addr),
+            "c_current_cdemo_sk": u("c_cdemo", 1, 1920), "c_current_hdemo_sk": u("c_hdemo", 1, 7200),
+            "c_birth_year": u("c_by", 1924, 1992)}),
+        "customer_address": _dim(spark, n_addr, "ca_address_sk", seed, {
+            "ca_state": pick(["TN", "WA", "OH", "MI", "GA", "TX"], "ca_state"), "ca_zip": lambda k: F.format_string("%05d", uniform_int(seed, "ca_zip", 10000, 99999, k)),
+            "ca_gmt_offset": lambda k: F.lit(-5).cast("decimal(5,2)")}),
+        "customer_demographics": _dim(spark, 1920, "cd_demo_sk", seed, {
+            "cd_gender": pick(["M", "F"], "cd_g"), "cd_marital_status": pick(["M", "S", "D", "W", "U"], "cd_m"),
+            "cd_education_status": pick(["Primary", "Secondary", "College", "Advanced Degree"], "cd_e"),
+            "cd_dep_count": u("cd_dep", 0, 6)}),
+        "household_demographics": _dim(spark, 7200, "hd_demo_sk", seed, {
+            "hd_income_band_sk": u("hd_ib", 1, 20), "hd_dep_count": u("hd_dep", 0, 9), "hd_vehicle_count": u("hd_veh", -1, 4)}),
+        "income_band": _dim(spark, 20, "ib_income_band_sk", seed, {
+            "ib_lower_bound": lambda k: (k - 1) * 10000, "ib_upper_bound": lambda k: k * 10000}),
+        "promotion": _dim(spark, n_promo, "p_promo_sk", seed, {
+            "p_channel_email": pick(["Y", "N"], "p_em"), "p_channel_tv": pick(["Y", "N"], "p_tv")}),
+        "reason": _dim(spark, 35, "r_reason_sk", seed, {"r_reason_desc": lambda k: F.concat(F.lit("reason "), k.cast("string"))}),
+        "ship_mode": _dim(spark, 20, "sm_ship_mode_sk", seed, {"sm_type": pick(["EXPRESS", "LIBRARY", "OVERNIGHT", "REGULAR"], "sm_t")}),
+        "warehouse": _dim(spark, n_wh, "w_warehouse_sk", seed, {"w_warehouse_name": lambda k: F.concat(F.lit("warehouse "), k.cast("string")),
+                                                               "w_warehouse_sq_ft": u("w_sq", 50000, 1000000)}),
+        "web_site": _dim(spark, n_site, "web_site_sk", seed, {"web_site_id": lambda k: F.format_string("SITE%08d", k),
+                                                               "web_company_name": pick(["pri", "able", "ought"], "web_co")}),
+        "web_page": _dim(spark, n_page, "wp_web_page_sk", seed, {"wp_char_count": u("wp_cc", 100, 8000)}),
+        "call_center": _dim(spark, n_cc, "cc_call_center_sk", seed, {"cc_name": lambda k: F.concat(F.lit("center "), k.cast("string")),
+                                                                     "cc_county": pick(["Williamson County", "Ziebach County"], "cc_c")}),
+        "catalog_page": _dim(spark, n_cp, "cp_catalog_page_sk", seed, {"cp_catalog_page_id": lambda k: F.format_string("PAGE%08d", k)}),
+    }
+
+    def sales(prefix: str, n_orders: int, outlet: tuple[str, int]):
+        k = F.col("id")
+        orders = spark.range(1, n_orders + 1).select(
+            k.alias("order"), uniform_int(seed, prefix + "day", _DAY0, _DAY0 + days - 1, k).alias("day"),
+            uniform_int(seed, prefix + "cust", 1, n_cust, k).alias("cust"), uniform_int(seed, prefix + "out", 1, outlet[1], k).alias("outlet"))
+        lines = orders.select("*", F.explode(F.sequence(F.lit(1), uniform_int(seed, prefix + "n", 1, 12, F.col("order")).cast("int"))).alias("line"))
+        key = (F.col("order"), F.col("line"))
+        qty = uniform_int(seed, prefix + "qty", 1, 100, *key).cast("int")
+        price = (F.lit(1.0) + uniform(seed, prefix + "price", *key) * 99).cast("decimal(7,2)")
+        paid = (price * qty * (F.lit(1.0) - uniform(seed, prefix + "disc", *key) * 0.3)).cast("decimal(7,2)")
+        return lines.select(
+            F.col("day").alias(f"{prefix}_sold_date_sk"), uniform_int(seed, prefix + "time", 0, 86399, *key).alias(f"{prefix}_sold_time_sk"),
+            uniform_int(seed, prefix + "item", 1, n_item, *key).alias(f"{prefix}_item_sk"), F.col("cust").alias(f"{prefix}_customer_sk"),
+            F.col("outlet").alias(f"{prefix}_{outlet[0]}_sk"), uniform_int(seed, prefix + "promo", 1, n_promo, *key).alias(f"{prefix}_promo_sk"),
+            F.col("order").alias(f"{prefix}_order_number"), qty.alias(f"{prefix}_quantity"), price.alias(f"{prefix}_sales_price"),
+            (price * qty).cast("decimal(7,2)").alias(f"{prefix}_ext_sales_price"), paid.alias(f"{prefix}_net_paid"),
+            (paid - price * qty * 0.6).cast("decimal(7,2)").alias(f"{prefix}_net_profit"))
+
+    def returns(fact: DataFrame, prefix: str, rprefix: str):
+        key = (F.col(f"{prefix}_order_number"), F.col(f"{prefix}_item_sk"))
+        chosen = fact.filter(uniform(seed, rprefix + "ret", *key) < 0.1)
+        return chosen.select(
+            (F.col(f"{prefix}_sold_date_sk") + uniform_int(seed, rprefix + "delay", 1, 150, *key)).alias(f"{rprefix}_returned_date_sk"),
+            F.col(f"{prefix}_item_sk").alias(f"{rprefix}_item_sk"), F.col(f"{prefix}_customer_sk").alias(f"{rprefix}_customer_sk"),
+            F.col(f"{prefix}_order_number").alias(f"{rprefix}_order_number"),
+            uniform_int(seed, rprefix + "reason", 1, 35, *key).alias(f"{rprefix}_reason_sk"),
+            F.greatest(F.lit(1), (F.col(f"{prefix}_quantity") / 2).cast("int")).alias(f"{rprefix}_return_quantity"),
+            (F.col(f"{prefix}_net_paid") / 2).cast("decimal(7,2)").alias(f"{rprefix}_return_amt"),
+            (F.col(f"{prefix}_net_paid") / 10).cast("decimal(7,2)").alias(f"{rprefix}_net_loss"))
+
+    n_tickets = max(10, int(240_000 * scale))
+    store_sales = sales("ss", n_tickets, ("store", n_store))
+    catalog_sales = sales("cs", max(10, n_tickets // 2), ("call_center", n_cc))
+    web_sales = sales("ws", max(10, n_tickets // 4), ("web_site", n_site))
+    stocked = min(n_item, 200)
+    weeks = days // 7
+    inventory = spark.range(0, weeks * n_wh * stocked).select(
+        (F.lit(_DAY0) + (F.col("id") / (n_wh * stocked)).cast("bigint") * 7).alias("inv_date_sk"),
+        (F.pmod(F.col("id"), F.lit(stocked)) + 1).alias("inv_item_sk"),
+        (F.pmod((F.col("id") / stocked).cast("bigint"), F.lit(n_wh)) + 1).alias("inv_warehouse_sk"),
+        uniform_int(seed, "inv_qty", 0, 1000, F.col("id")).cast("int").alias("inv_quantity_on_hand"))
+    facts = {
+        "store_sales": store_sales, "store_returns": returns(store_sales, "ss", "sr"),
+        "catalog_sales": catalog_sales, "catalog_returns": returns(catalog_sales, "cs", "cr"),
+        "web_sales": web_sales, "web_returns": returns(web_sales, "ws", "wr"), "inventory": inventory,
+    }
+    return {**dims, **facts}
+
+
+FACT_PARTITION = {"store_sales": "ss_sold_date_sk", "store_returns": "sr_returned_date_sk",
+                  "catalog_sales": "cs_sold_date_sk", "catalog_returns": "cr_returned_date_sk",
+                  "web_sales": "ws_sold_date_sk", "web_returns": "wr_returned_date_sk", "inventory": "inv_date_sk"}
+
+
+def write_retail_tables(tables: dict[str, DataFrame], out_dir: str) -> DataFrame:
+    """Write dimensions whole and facts partitioned by their day key, then
+    report the rows stored per table."""
+    from quarry.sources.sinks import write_partitioned
+    spark = next(iter(tables.values())).sparkSession
+    counts = None
+    for name, df in tables.items():
+        if name in FACT_PARTITION:
+            write_partitioned(df, f"{out_dir}/{name}", [FACT_PARTITION[name]])
+        else:
+            write_table(df, f"{out_dir}/{name}")
+        one = spark.read.parquet(f"{out_dir}/{name}").agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(name).alias("table_name"), "row_count")
+        counts = one if counts is None else counts.unionByName(one)
+    return counts
+
+
+def run_gen_retail_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Generate the retail star at the scale of the given store sales."""
+    scale = read_table(spark, root, "store_sales").count() / 2_880_000
+    return write_retail_tables(retail_tables(spark, scale), new_work_dir(spark, "retail-tables"))

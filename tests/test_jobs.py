@@ -329,3 +329,21 @@ def test_query_suite_records_and_resumes(spark, sf001, tmp_path):
     slow = suite.run_query_suite(spark, sf001, ["tpch_q18"], iterations=1, out_dir=out, run_timestamp=99,
                                  timeout_s=0.001).collect()
     assert slow[0]["failed"] and slow[0]["result"] is None and slow[0]["execution_ms"] is None
+
+
+def test_generators_do_not_depend_on_partitioning(spark):
+    from quarry.plans import generators
+    a = generators.order_tables(spark, 0.0002)["lineitem"].collect()
+    spark.conf.set("spark.sql.leafNodeDefaultParallelism", "3")
+    try:
+        b = generators.order_tables(spark, 0.0002)["lineitem"].collect()
+    finally:
+        spark.conf.unset("spark.sql.leafNodeDefaultParallelism")
+    assert a and sorted(map(tuple, a)) == sorted(map(tuple, b))
+    retail = generators.retail_tables(spark, 0.0005)
+    assert len(retail) == 24
+    sales = retail["store_sales"]
+    assert sales.count() > 0 and sales.filter(F.col("ss_sold_date_sk").isNull()).count() == 0
+    returns = retail["store_returns"].join(sales, (F.col("sr_item_sk") == F.col("ss_item_sk"))
+                                           & (F.col("sr_order_number") == F.col("ss_order_number")), "left_anti")
+    assert returns.count() == 0
