@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm.components import connected_components
 from quarry.llm.words import find_words, lower_ascii, mix, shingle_sets, text_chunks
-from quarry.llm.workspace import Workspace
+from quarry.llm.workspace import Workspace, join_small
 from quarry.sources.tables import read_table
 
 SHINGLE_WORDS = 5
@@ -170,8 +170,8 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                         .filter("low <> high").drop("low", "high").dropDuplicates(["pivot", "node"]))
 
     nodes = members.filter("n > 0").groupBy("node").agg(F.min("id").alias("id"))
-    wanted = regions.select("node").distinct().join(nodes, "node")
-    sets = work.save("sets", docs.join(wanted, "id").dropDuplicates(["node"]).select("node", "text")
+    wanted = work.save("wanted", regions.select("node").distinct().join(nodes, "node"))
+    sets = work.save("sets", join_small(docs, wanted, ["id"], "inner").dropDuplicates(["node"]).select("node", "text")
                      .mapInArrow(_packed_sets(size), "node long, shingles binary"))
     labels = _join_regions(regions, sets, percent, work)
 

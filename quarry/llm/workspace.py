@@ -7,6 +7,7 @@ read the table again instead of repeating what led to it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarry.session import new_work_dir
 
@@ -40,3 +41,13 @@ class Workspace:
     def _remove(self, path: str) -> None:
         hadoop_path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
         hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
+
+
+# A table with at most this many narrow rows (tens of MB) is sent to every task.
+SMALL_ROWS = 500_000
+
+
+def join_small(rows: DataFrame, keys: DataFrame, on: list[str], how: str) -> DataFrame:
+    """Join wide ``rows`` with a saved table of keys. Few keys are sent to every
+    task, so the wide rows stay where they are; many are joined by a shuffle."""
+    return rows.join(F.broadcast(keys) if keys.count() <= SMALL_ROWS else keys, on, how)
