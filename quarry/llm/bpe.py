@@ -11,6 +11,7 @@ inside the tasks, on one block of pieces at a time; Spark spreads the texts.
 from __future__ import annotations
 
 import base64
+import os
 import re
 import unicodedata
 import uuid
@@ -206,8 +207,13 @@ def encode_decode(docs: DataFrame, tokens: list[bytes], id_col: str = "doc_id",
         run, "id long, token_ids binary, decoded binary").withColumnRenamed("id", id_col)
 
 
-def run(spark: SparkSession, root: str, ranks_path: str) -> DataFrame:
+def default_ranks() -> str:
+    """The multilingual rank file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+
+
+def run(spark: SparkSession, root: str, ranks_path: str | None = None) -> DataFrame:
     """Token counts and digests of the encoded and decoded ``documents``."""
-    coded = encode_decode(read_table(spark, root, "documents"), load_ranks(ranks_path))
+    coded = encode_decode(read_table(spark, root, "documents"), load_ranks(ranks_path or default_ranks()))
     return coded.select("doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
                         F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.words import find_words, lower_ascii, range_hashes, text_chunks, window_hashes
+from quarry.llm.workspace import Workspace, join_small
 from quarry.sources.tables import read_table
 
 WINDOW = 8
@@ -152,6 +153,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
         F.size(F.filter("values", lambda v: v["item_slots"] != v["slots"])).cast("long").alias("n_changed"))
 
 
+def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """``docs`` without the documents that leak a benchmark item."""
+    work = Workspace(docs.sparkSession, "leaks")
+    leaked = work.save("leaked", find_leaks(docs, benchmark).select("doc_id").distinct())
+    return join_small(docs, leaked, ["doc_id"], "left_anti")
+
+
 def run(spark: SparkSession, root: str) -> DataFrame:
     """Items of ``benchmark`` that leaked into ``documents``."""
     return find_leaks(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))

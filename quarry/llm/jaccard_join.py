@@ -222,6 +222,21 @@ def _join_regions(regions: DataFrame, sets: DataFrame, percent: int, work: Works
         pivots *= 8
 
 
+def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with one document of each group of near duplicates: that with
+    the smallest id. Of rows that repeat an id one stays. Rows without an id
+    can't be told apart and all stay."""
+    work = Workspace(docs.sparkSession, "distinct")
+    groups = work.save("groups", jaccard_components(docs, id_col, text_col).select(id_col, "component_id"))
+    copies = work.save("copies", groups.filter(F.col(id_col) != F.col("component_id")).select(id_col).distinct())
+    repeated = work.save("repeated", groups.filter(F.col(id_col).isNotNull()).groupBy(id_col).count().filter("count > 1").select(id_col))
+    kept = join_small(docs, copies, [id_col], "left_anti")
+    if repeated.isEmpty():
+        return kept
+    return join_small(kept, repeated, [id_col], "left_anti").unionByName(
+        join_small(kept, repeated, [id_col], "left_semi").dropDuplicates([id_col]))
+
+
 def run(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate groups of the ``documents`` table."""
     return jaccard_components(read_table(spark, root, "documents"))

@@ -159,6 +159,19 @@ def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text
         _predict(sent), "id long, lang_pred string, score double, rejected boolean").withColumnRenamed("id", id_col)
 
 
+def keep_known(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
+    """``docs`` without the rows whose language is rejected."""
+    sent = docs.sparkSession.sparkContext.broadcast(model)
+    place = docs.columns.index(text_col)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pair = pa.RecordBatch.from_arrays([batch.column(place)] * 2, ["id", "text"])
+            for judged in _predict(sent)([pair]):
+                yield batch.filter(pc.invert(judged.column("rejected")))
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def held_out(id_col: str = "doc_id") -> Column:
     """Documents whose labels are never learned from."""
     return F.coalesce(F.crc32(F.col(id_col).cast("string")) % 3 == 1, F.lit(False))
