@@ -14,20 +14,22 @@ uses single shingles as pivots, in one global order with rare shingles first.
   member is compared with the pivot; those within the limit join its component.
   Members whose distances to the first pivot differ by more than the limit
   cannot be linked and are never compared.
+* A comparison starts with sketches: bitmaps of the shingles, which bound the
+  distance from below. Only pairs that may be within the limit go on to an exact
+  count of their common shingles.
 * What is left of the region (members in different components) recurses with
   eight times as many pivots, until no two components share a region.
 
-Each comparison counts the common shingles exactly. Copies of one set are one
-node, so a large group of copies costs as much as one document.
+Copies of one set are one node, so a large group of copies costs as much as one
+document.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -45,6 +47,8 @@ BLOCK_SHINGLES = 4_000_000
 BLOCK_DOCUMENTS = 4
 FREQUENT_LIMIT = 1 << 20
 
+SKETCH_BITS = 2048
+
 
 def _sets(texts: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray]]:
     """(row in the batch, sorted distinct shingles) of every text."""
@@ -58,8 +62,14 @@ def _set_id(shingles: np.ndarray) -> int:
     return int(mix(np.array([shingles.sum(dtype=np.uint64) + np.uint64(len(shingles))]))[0].view(np.int64))
 
 
+def _sketch(shingles: np.ndarray) -> bytes:
+    bits = np.zeros(SKETCH_BITS, np.uint8)
+    bits[shingles % np.uint64(SKETCH_BITS)] = 1
+    return np.packbits(bits).tobytes()
+
+
 def _profile(size: int):
-    """Rows (is_shingle, id, node, n): one for each document, and one for each
+    """Rows (is_shingle, id, node, n, sketch): one for each document, and one for each
     shingle that is frequent within a block of documents."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block: list[np.ndarray] = []
@@ -69,26 +79,26 @@ def _profile(size: int):
             found, counts = np.unique(np.concatenate(block or [np.empty(0, np.uint64)]), return_counts=True)
             keep = counts >= BLOCK_DOCUMENTS
             found, counts = found[keep].view(np.int64), counts[keep]
-            return _rows(np.ones(len(found), bool), found, np.zeros(len(found), np.int64), counts)
+            return _rows(True, pa.array(found), np.zeros(len(found), np.int64), counts, [None] * len(found))
 
         for batch in batches:
-            nodes, sizes = np.zeros(len(batch), np.int64), np.zeros(len(batch), np.int64)
+            nodes, sizes, sketches = np.zeros(len(batch), np.int64), np.zeros(len(batch), np.int64), [None] * len(batch)
             for row, shingles in _sets(batch.column(1), size):
-                nodes[row], sizes[row] = _set_id(shingles), len(shingles)
+                nodes[row], sizes[row], sketches[row] = _set_id(shingles), len(shingles), _sketch(shingles)
                 block.append(shingles)
                 held += len(shingles)
                 if held >= BLOCK_SHINGLES:
                     yield frequent()
                     block, held = [], 0
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.zeros(len(batch), bool)), batch.column(0).cast(pa.int64()), pa.array(nodes), pa.array(sizes)],
-                ["is_shingle", "id", "node", "n"])
+            yield _rows(False, batch.column(0), nodes, sizes, sketches)
         yield frequent()
     return run
 
 
-def _rows(is_shingle: np.ndarray, ids: np.ndarray, nodes: np.ndarray, sizes: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(x) for x in (is_shingle, ids, nodes, sizes)], ["is_shingle", "id", "node", "n"])
+def _rows(is_shingle: bool, ids: pa.Array, nodes: np.ndarray, sizes: np.ndarray, sketches: list[bytes | None]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [pa.array(np.full(len(ids), is_shingle)), ids, pa.array(nodes), pa.array(sizes), pa.array(sketches, pa.binary())],
+        ["is_shingle", "id", "node", "n", "sketch"])
 
 
 def _windows(size: int, percent: int, frequent):
@@ -132,12 +142,23 @@ def _packed_sets(size: int):
     return run
 
 
+def _bound_distance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows (a, b, low): the least distance that the sketches allow."""
+    for batch in batches:
+        bits = [np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint64).reshape(len(batch), -1) for k in (4, 5)]
+        sizes = [batch.column(k).to_numpy() for k in (2, 3)]
+        apart = [np.bitwise_count(x & ~y).sum(1, dtype=np.int64) for x, y in (bits, bits[::-1])]
+        common = np.minimum(sizes[0] - apart[0], sizes[1] - apart[1])
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(1 - common / (sizes[0] + sizes[1] - common))], ["a", "b", "low"])
+
+
 def _count_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows (a, b, common, both): shingles in common, and the sets' sizes added."""
     for batch in batches:
-        common = [len(np.intersect1d(np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64), True))
-                  for x, y in zip(batch.column(2), batch.column(3), strict=True)]
-        left, right = (pc.binary_length(batch.column(k)).cast(pa.int64()) for k in (2, 3))
-        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(common, pa.int64()), pc.divide(pc.add(left, right), 8)],
+        sets = [[np.frombuffer(x.as_buffer(), np.uint64) for x in batch.column(k)] for k in (2, 3)]
+        common = [len(np.intersect1d(x, y, True)) for x, y in zip(*sets, strict=True)]
+        both = [len(x) + len(y) for x, y in zip(*sets, strict=True)]
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(common, pa.int64()), pa.array(both, pa.int64())],
                                          ["a", "b", "common", "both"])
 
 
@@ -156,7 +177,7 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     spark = docs.sparkSession
     work = Workspace(spark, "jaccard")
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    profile = work.save("profile", docs.mapInArrow(_profile(size), "is_shingle boolean, id long, node long, n long"))
+    profile = work.save("profile", docs.mapInArrow(_profile(size), "is_shingle boolean, id long, node long, n long, sketch binary"))
     members = profile.filter("not is_shingle")
     common = (profile.filter("is_shingle").groupBy("id").agg(F.sum("n").alias("n"))
               .orderBy(F.desc("n"), "id").limit(FREQUENT_LIMIT).toPandas())
@@ -169,11 +190,15 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     regions = work.save("regions", entered.withColumns({"low": F.min("node").over(region), "high": F.max("node").over(region)})
                         .filter("low <> high").drop("low", "high").dropDuplicates(["pivot", "node"]))
 
-    nodes = members.filter("n > 0").groupBy("node").agg(F.min("id").alias("id"))
-    wanted = work.save("wanted", regions.select("node").distinct().join(nodes, "node"))
-    sets = work.save("sets", join_small(docs, wanted, ["id"], "inner").dropDuplicates(["node"]).select("node", "text")
-                     .mapInArrow(_packed_sets(size), "node long, shingles binary"))
-    labels = _join_regions(regions, sets, percent, work)
+    nodes = work.save("nodes", members.filter("n > 0").groupBy("node").agg(
+        F.min("id").alias("id"), F.first("n").alias("n"), F.first("sketch").alias("sketch")))
+
+    def sets_of(wanted: DataFrame) -> DataFrame:
+        """(node, shingles) of the wanted nodes."""
+        places = work.save("places", wanted.join(nodes.select("node", "id"), "node"))
+        return join_small(docs, places, ["id"], "inner").select("node", "text").mapInArrow(
+            _packed_sets(size), "node long, shingles binary").dropDuplicates(["node"])
+    labels = _join_regions(regions, nodes, sets_of, percent, work)
 
     labelled = members.filter("n > 0").select("id", "node").join(labels, "node", "left").withColumn(
         "component", F.coalesce("component", "node"))
@@ -185,40 +210,53 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id"))
 
 
-def _join_regions(regions: DataFrame, sets: DataFrame, percent: int, work: Workspace) -> DataFrame:
+def _compare(pairs: DataFrame, nodes: DataFrame, sets_of: Callable[[DataFrame], DataFrame], limit: float, work: Workspace) -> DataFrame:
+    """(a, b, low, high): bounds of the distance of each pair, equal where it
+    was counted."""
+    sides = [nodes.select(F.col("node").alias(side), F.col("n").alias(f"n_{side}"), F.col("sketch").alias(f"sketch_{side}")) for side in "ab"]
+    bounded = work.save("bounded", pairs.join(sides[0], "a").join(sides[1], "b").select("a", "b", "n_a", "n_b", "sketch_a", "sketch_b").mapInArrow(
+        _bound_distance, "a long, b long, low double"))
+    near = bounded.filter(F.col("low") <= limit)
+    sets = work.save("sets", sets_of(near.select(F.col("a").alias("node")).union(near.select("b")).distinct()))
+    exact = near.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b").select("a", "b", "left", "right").mapInArrow(
+        _count_common, "a long, b long, common long, both long")
+    distance = 1 - F.col("common") / (F.col("both") - F.col("common"))
+    return exact.select("a", "b", distance.alias("low"), distance.alias("high"), "common", "both").union(
+        bounded.filter(F.col("low") > limit).select("a", "b", "low", F.lit(1.0), F.lit(0), F.lit(1)))
+
+
+def _join_regions(regions: DataFrame, nodes: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int, work: Workspace) -> DataFrame:
     """Compare members of each region until all that can be linked is; returns
     (node, component) for every node with a link."""
     spark = regions.sparkSession
     limit = 1 - percent / 100 + 1e-9
     links = None
     labels = spark.createDataFrame([], "node long, component long")
-    regions = regions.withColumn("away", F.lit(None).cast("double"))
+    regions = regions.withColumns({"low": F.lit(0.0), "high": F.lit(1.0)})
     pivots = 1
     while True:
         region = Window.partitionBy("pivot")
         open_regions = work.save("open", regions.join(labels, "node", "left").withColumn(
             "component", F.coalesce("component", "node")).withColumns({
-                "low": F.min("component").over(region), "high": F.max("component").over(region),
-                "turn": F.row_number().over(region.orderBy("node"))}).filter("low <> high").drop("low", "high"))
+                "least": F.min("component").over(region), "most": F.max("component").over(region),
+                "turn": F.row_number().over(region.orderBy("node"))}).filter("least <> most").drop("least", "most"))
         if open_regions.isEmpty():
             return labels
         x, p = open_regions.alias("x"), open_regions.filter(F.col("turn") <= pivots).alias("p")
         met = x.join(p, F.expr("x.pivot = p.pivot and x.turn > p.turn and x.component <> p.component")).filter(
             F.expr(f"{100 + percent} * (1 + least(x.n - x.place, p.n - p.place)) >= {percent} * (x.n + p.n)"
-                   f" and coalesce(abs(x.away - p.away) <= {limit}, true)"))
+                   f" and x.low - p.high <= {limit} and p.low - x.high <= {limit}"))
         pairs = met.select(F.col("p.node").alias("a"), F.col("x.node").alias("b")).distinct()
-        compared = work.save(f"compared{pivots}", pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
-                             .select("a", "b", "left", "right").mapInArrow(_count_common, "a long, b long, common long, both long"))
+        compared = work.save(f"compared{pivots}", _compare(pairs, nodes, sets_of, limit, work))
         new_links = compared.filter(F.expr(f"{100 + percent} * common >= {percent} * both")).select("a", "b")
         links = new_links if links is None else links.union(new_links)
         labels = connected_components(links, work)
         regions = open_regions.drop("component")
         if pivots == 1:
-            centre = F.min("node").over(region)
-            distance = compared.select(F.col("a").alias("centre"), F.col("b").alias("node"),
-                                       (1 - F.col("common") / (F.col("both") - F.col("common"))).alias("away"))
-            regions = regions.drop("away").withColumn("centre", centre).join(distance, ["centre", "node"], "left").drop("centre")
-        regions = regions.filter(F.col("turn") > pivots).select("pivot", "node", "n", "place", "away")
+            distance = compared.select(F.col("a").alias("centre"), F.col("b").alias("node"), "low", "high")
+            regions = regions.drop("low", "high").withColumn("centre", F.min("node").over(region)).join(
+                distance, ["centre", "node"], "left").fillna({"low": 0.0, "high": 1.0})
+        regions = regions.filter(F.col("turn") > pivots).select("pivot", "node", "n", "place", "low", "high")
         pivots *= 8
 
 
