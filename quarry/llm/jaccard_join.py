@@ -18,7 +18,7 @@ uses single shingles as pivots, in one global order with rare shingles first.
   distance from below. Only pairs that may be within the limit go on to an exact
   count of their common shingles.
 * What is left of the region (members in different components) recurses with
-  eight times as many pivots, until no two components share a region.
+  four times as many pivots, until no two components share a region.
 
 Copies of one set are one node, so a large group of copies costs as much as one
 document.
@@ -47,7 +47,8 @@ BLOCK_SHINGLES = 4_000_000
 BLOCK_DOCUMENTS = 4
 FREQUENT_LIMIT = 1 << 20
 
-SKETCH_BITS = 2048
+# Bits of a sketch for each shingle, rounded up to a power of two.
+SKETCH_BITS, MIN_SKETCH_BITS = 4, 1024
 
 
 def _sets(texts: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -63,11 +64,19 @@ def _set_id(shingles: np.ndarray) -> int:
 
 
 def _sketch(shingles: np.ndarray) -> bytes:
-    bits = np.zeros(SKETCH_BITS, np.uint8)
-    bits[shingles % np.uint64(SKETCH_BITS)] = 1
+    size = max(MIN_SKETCH_BITS, 1 << (SKETCH_BITS * len(shingles) - 1).bit_length())
+    bits = np.zeros(size, np.uint8)
+    bits[shingles & np.uint64(size - 1)] = 1
     return np.packbits(bits).tobytes()
 
 
+def _bits_apart(x: np.ndarray, y: np.ndarray) -> tuple[int, int]:
+    """Bits that only one of two sketches has. The longer one is folded first."""
+    size = min(len(x), len(y))
+    x, y = (np.bitwise_or.reduce(z.reshape(-1, size)) for z in (x, y))
+    return int(np.bitwise_count(x & ~y).sum()), int(np.bitwise_count(y & ~x).sum())
+
+
 def _profile(size: int):
     """Rows (is_shingle, id, node, n, sketch): one for each document, and one for each
     shingle that is frequent within a block of documents."""
@@ -145,10 +154,10 @@ def _packed_sets(size: int):
 def _bound_distance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows (a, b, low): the least distance that the sketches allow."""
     for batch in batches:
-        bits = [np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint64).reshape(len(batch), -1) for k in (4, 5)]
+        bits = [[np.frombuffer(x.as_buffer(), np.uint64) for x in batch.column(k)] for k in (4, 5)]
         sizes = [batch.column(k).to_numpy() for k in (2, 3)]
-        apart = [np.bitwise_count(x & ~y).sum(1, dtype=np.int64) for x, y in (bits, bits[::-1])]
-        common = np.minimum(sizes[0] - apart[0], sizes[1] - apart[1])
+        apart = np.array([_bits_apart(x, y) for x, y in zip(*bits, strict=True)], np.int64).reshape(-1, 2)
+        common = np.minimum(sizes[0] - apart[:, 0], sizes[1] - apart[:, 1])
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(1 - common / (sizes[0] + sizes[1] - common))], ["a", "b", "low"])
 
 
@@ -257,7 +266,7 @@ def _join_regions(regions: DataFrame, nodes: DataFrame, sets_of: Callable[[DataF
             regions = regions.drop("low", "high").withColumn("centre", F.min("node").over(region)).join(
                 distance, ["centre", "node"], "left").fillna({"low": 0.0, "high": 1.0})
         regions = regions.filter(F.col("turn") > pivots).select("pivot", "node", "n", "place", "low", "high")
-        pivots *= 8
+        pivots *= 4
 
 
 def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
