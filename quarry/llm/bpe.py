@@ -28,9 +28,9 @@ from quarry.llm.words import text_chunks
 from quarry.sources.tables import read_table
 
 # Pieces per query, steps per query, and pieces that a task remembers.
-BLOCK_PIECES = 50_000
+BLOCK_PIECES = 25_000
 BLOCK_STEPS = 64
-REMEMBERED = 500_000
+REMEMBERED = 400_000
 
 SPACES = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 
@@ -102,7 +102,7 @@ class Codec:
         self.byte_ids = np.array([self.ranks[bytes([b])] for b in range(256)], np.int32)
         merges = [(self.ranks[t[:k]] << 32 | self.ranks[t[k:]], rank) for t, rank in self.ranks.items()
                   for k in range(1, len(t)) if t[:k] in self.ranks and t[k:] in self.ranks]
-        self.duck = duckdb.connect(config={"threads": 1, "memory_limit": "500MB", "temp_directory": ""})
+        self.duck = duckdb.connect(config={"threads": 1, "memory_limit": "300MB", "temp_directory": ""})
         pair, rank = np.array(merges, np.int64).reshape(-1, 2).T
         self._table("merges", pa.table({"pair": pair, "rank": rank}))
         self._table("vocabulary", pa.table({"token": np.arange(len(tokens), dtype=np.int32), "bytes": pa.array([t.decode("latin-1") for t in tokens])}))
@@ -190,7 +190,7 @@ def encode_decode(docs: DataFrame, tokens: list[bytes], id_col: str = "doc_id",
         ids: dict[str, bytes] = {}
         texts: dict[str, bytes] = {}
         for batch in batches:
-            for first, data, offsets in text_chunks(batch.column(1), 16 << 20):
+            for first, data, offsets in text_chunks(batch.column(1), 4 << 20):
                 if len(ids) > REMEMBERED:
                     ids, texts = {}, {}
                 pieces = split_texts(data, offsets)
