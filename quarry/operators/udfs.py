@@ -3,8 +3,8 @@ not fit: a vectorized scalar function, a vector slice, a typed average from
 mergeable partial buffers, user code over record batches, and a table
 function that turns one line into many rows.
 
-All Python here is Arrow-batched (``pandas_udf``, ``mapInPandas``, Arrow
-UDTF); none runs row at a time.
+The functions work on Arrow batches; only the table function is called once
+for each row, as that is its interface.
 """
 
 from __future__ import annotations

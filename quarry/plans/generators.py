@@ -366,7 +366,7 @@ def generated_suite(spark: SparkSession, rows: int, seed: int = 0) -> DataFrame:
     classify("decision_tree", DecisionTreeClassifier(maxDepth=5, seed=seed),
              tree_rows.select("row_id", array_to_vector("features").alias("features"), "label"), "row_id")
     counts = label_multinomial(term_counts(spark, rows, 50, 40, seed=seed), classes=5, vocab=50, seed=seed)
-    classify("naive_bayes", NaiveBayes(smoothing=1.0), counts, "doc_id")
+    classify("bayes", NaiveBayes(smoothing=1.0), counts, "doc_id")
 
     mixture = gaussian_mixture_rows(spark, rows, 5, 10, seed=seed).select(
         "row_id", array_to_vector("features").alias("features"))
@@ -499,7 +499,7 @@ def retail_tables(spark: SparkSession, scale: float, seed: int = 0) -> dict[str,
     store_sales = sales("ss", n_tickets, ("store", n_store))
     catalog_sales = sales("cs", max(10, n_tickets // 2), ("call_center", n_cc))
     web_sales = sales("ws", max(10, n_tickets // 4), ("web_site", n_site))
-    stocked = min(n_item, 200)
+    stocked = max(1, n_item // 2)
     weeks = days // 7
     inventory = spark.range(0, weeks * n_wh * stocked).select(
         (F.lit(_DAY0) + (F.col("id") / (n_wh * stocked)).cast("bigint") * 7).alias("inv_date_sk"),

@@ -12,12 +12,13 @@ from __future__ import annotations
 from functools import reduce
 
 import numpy as np
+import pandas as pd
 
 from pyspark.ml.classification import (
     DecisionTreeClassifier, GBTClassifier, LinearSVC, LogisticRegression, NaiveBayes,
     RandomForestClassifier,
 )
-from pyspark.ml.clustering import LDA, GaussianMixture, KMeans
+from pyspark.ml.clustering import LDA, KMeans
 from pyspark.ml.feature import (
     BucketedRandomProjectionLSH, Bucketizer, CountVectorizerModel, HashingTF, OneHotEncoder,
     StringIndexer, VectorAssembler, VectorSlicer, Word2Vec,
@@ -34,8 +35,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.text import lower_ascii_split
-from quarry.operators.partitioning import spread_for_cpu
-from quarry.session import ensure_checkpoint_dir
 from quarry.sources.tables import Tables, read_table
 
 SEED = 42
@@ -85,24 +84,28 @@ def rmse(predictions: DataFrame, label: str = "label", prediction: str = "predic
 def tokenize(documents: DataFrame) -> DataFrame:
     """Lower-cased text split on single ASCII white-space characters; empty
     tokens from repeated or leading separators are kept."""
-    return spread_for_cpu(documents).select("doc_id", lower_ascii_split(F.col("text")).alias("tokens"))
+    return documents.select("doc_id", lower_ascii_split(F.col("text")).alias("tokens"))
 
 
 def hashed_term_counts(tokens: DataFrame, num_features: int = HASHED_FEATURES) -> DataFrame:
     """MurmurHash3 (seed 42) term counts of each token list, as a sparse
-    vector of ``num_features``; collisions add up."""
+    vector of ``num_features``; collisions add up. A document without tokens
+    has an empty vector."""
     tf = HashingTF(inputCol="tokens", outputCol="features", numFeatures=num_features)
-    return tf.transform(tokens.filter(F.col("tokens").isNotNull())).select("doc_id", "features")
+    return tf.transform(tokens.withColumn("tokens", F.coalesce("tokens", F.array().cast("array<string>")))).select("doc_id", "features")
 
 
 def word_vectors(tokens: DataFrame, vector_size: int = 100, min_count: int = 5, window: int = 5,
-                 seed: int = SEED, partitions: int = 4) -> DataFrame:
-    """Word2Vec over non-empty tokens; each document is the mean of the
+                 seed: int = SEED, partitions: int | None = None) -> DataFrame:
+    """Word2Vec over non-empty tokens, trained in as many tasks as the cluster
+    has cores unless ``partitions`` says otherwise. Its vocabulary must fit in
+    the driver's memory; each document is the mean of the
     vectors of its in-vocabulary tokens (zeros when it has none)."""
     words = tokens.select("doc_id", F.filter(F.coalesce("tokens", F.array().cast("array<string>")),
                                              lambda t: t != "").alias("words"))
     w2v = Word2Vec(vectorSize=vector_size, minCount=min_count, windowSize=window, seed=seed,
-                   inputCol="words", outputCol="vector", numPartitions=partitions)
+                   inputCol="words", outputCol="vector",
+                   numPartitions=partitions or tokens.sparkSession.sparkContext.defaultParallelism)
     return w2v.fit(words).transform(words).select("doc_id", "vector")
 
 
@@ -150,13 +153,20 @@ def even_positions(embeddings: DataFrame) -> DataFrame:
     return embeddings.select("vec_id", F.when(F.col("embedding").isNotNull(), vector).alias("features"))
 
 
+def embedding_vectors(embeddings: DataFrame) -> DataFrame:
+    """Embedding values as a double vector; rows without an embedding cannot
+    be used and are left out."""
+    usable = embeddings.filter(F.col("embedding").isNotNull() & ~F.exists("embedding", lambda x: x.isNull()))
+    # The optimizer may build vectors before it filters, so rows without one get zeros.
+    found = usable.select(F.size("embedding")).first()
+    zeros = F.array_repeat(F.lit(0.0), found[0] if found else 0)
+    values = F.coalesce(F.transform("embedding", lambda x: F.coalesce(x.cast("double"), F.lit(0.0))), zeros)
+    return usable.withColumn("features", array_to_vector(values)).drop("embedding")
+
+
 def embedding_features(embeddings: DataFrame) -> DataFrame:
-    """Embedding values as a double vector with the label; rows without an
-    embedding or a label cannot be used and are left out."""
-    usable = embeddings.filter(F.col("embedding").isNotNull() & F.col("label").isNotNull()
-                               & ~F.exists("embedding", lambda x: x.isNull()))
-    return usable.select("vec_id", "label",
-                         array_to_vector(F.transform("embedding", lambda x: x.cast("double"))).alias("features"))
+    """Labelled embeddings as double vectors with their labels."""
+    return embedding_vectors(embeddings).filter(F.col("label").isNotNull()).select("vec_id", "label", "features")
 
 
 # ---------------------------------------------------------------------------
@@ -206,15 +216,15 @@ def nearest_neighbours(embeddings: DataFrame, k: int = 5, bucket_length: float =
     """Up to ``k`` approximate Euclidean nearest neighbours per embedding.
 
     Bucketed random projections propose candidate pairs (rows sharing a
-    bucket in any of ``tables`` projections, within ``radius``); candidates
+    bucket in any of ``tables`` projections; within ``radius``, if given); candidates
     are ranked by their exact distance and the ``k`` closest kept per row.
     The rank filter lets Spark keep k rows per id in every task before the
     final shuffle."""
-    vecs = embedding_features(embeddings).select("vec_id", "features")
+    vecs = embedding_vectors(embeddings).select("vec_id", "features")
     lsh = BucketedRandomProjectionLSH(inputCol="features", outputCol="hashes", bucketLength=bucket_length,
                                       numHashTables=tables, seed=seed)
     model = lsh.fit(vecs)
-    radius = radius if radius is not None else 2.0 * bucket_length
+    radius = radius if radius is not None else float("inf")
     pairs = (model.approxSimilarityJoin(vecs, vecs, radius, distCol="distance")
              .select(F.col("datasetA.vec_id").alias("vec_id"), F.col("datasetB.vec_id").alias("neighbor_id"),
                      "distance")
@@ -264,7 +274,7 @@ def linear_svc_quality(documents: DataFrame, labels: DataFrame, reg_param: float
                        max_iter: int = 100, tol: float = 1e-6) -> DataFrame:
     """Linear SVM for document quality on hashed term counts, fitted in the
     subspace of features present in training (see :func:`_compact`)."""
-    data = _labelled_documents(documents, labels).withColumn("label", F.col("quality").cast("double"))
+    data = _labelled_documents(documents, labels.filter("quality is not null")).withColumn("label", F.col("quality").cast("double"))
     train, test = _compact(*holdout(data, "doc_id"))
     svc = LinearSVC(regParam=reg_param, maxIter=max_iter, tol=tol)
     return _classify(svc, train, test, ["doc_id", "quality"])
@@ -273,7 +283,7 @@ def linear_svc_quality(documents: DataFrame, labels: DataFrame, reg_param: float
 def bayes_toxic(documents: DataFrame, labels: DataFrame, smoothing: float = 1.0) -> DataFrame:
     """Multinomial Bayes on the full hashed term counts, so the smoothing
     denominator counts all ``num_features`` indices."""
-    data = _labelled_documents(documents, labels).withColumn("label", F.col("toxic").cast("double"))
+    data = _labelled_documents(documents, labels.filter("toxic is not null")).withColumn("label", F.col("toxic").cast("double"))
     train, test = holdout(data, "doc_id")
     nb = NaiveBayes(smoothing=smoothing, modelType="multinomial")
     return _classify(nb, train, test, ["doc_id", "toxic"])
@@ -351,32 +361,86 @@ def _nearest(features_arr: Column, centers: dict[int, list[float]]) -> Column:
     return F.array_min(dist)["i"]
 
 
-def kmeans(embeddings: DataFrame, k: int = 10, max_iter: int = 20, tol: float = 1e-4, seed: int = SEED,
-           refine_rounds: int = 50) -> DataFrame:
+def kmeans(embeddings: DataFrame, k: int = 10, max_iter: int = 20, tol: float = 1e-4, seed: int = SEED) -> DataFrame:
     """k-means clusters, refined until every row's cluster is the nearest
-    mean of its cluster's rows: Lloyd steps after MLlib's fit, each one a
-    distributed aggregation for the k centres (collected: k x dim numbers)
-    and a reassignment checkpointed to cut the lineage."""
-    vecs = embedding_features(embeddings).select("vec_id", "features")
-    ensure_checkpoint_dir(vecs.sparkSession)
-    model = KMeans(k=k, maxIter=max_iter, tol=tol, seed=seed).fit(vecs)
-    assigned = model.transform(vecs).select("vec_id", "features", F.col("prediction").alias("cluster"))
-    for _ in range(refine_rounds):
-        centers = {r["cluster"]: r["m"].toArray().tolist() for r in
-                   assigned.groupBy("cluster").agg(Summarizer.mean(F.col("features")).alias("m")).collect()}
-        moved = assigned.withColumn("next", _nearest(vector_to_array("features"), centers)).checkpoint()
-        changed = moved.filter(F.col("next") != F.col("cluster")).count()
-        assigned = moved.select("vec_id", "features", F.col("next").alias("cluster"))
-        if changed == 0:
-            break
-    return assigned.select("vec_id", F.col("cluster").cast("int").alias("cluster"))
+    mean of its cluster's rows.
+
+    After MLlib's fit, Lloyd steps go on until none moves a row. An assignment
+    depends on the centres only, so each step is one aggregation over the
+    source, and only the centres (k x dim numbers) reach the driver."""
+    vecs = embedding_vectors(embeddings).select("vec_id", "features")
+    fitted = KMeans(k=k, maxIter=max_iter, tol=tol, seed=seed).fit(vecs)
+    centers = {i: [float(x) for x in c] for i, c in enumerate(fitted.clusterCenters())}
+    assigned = vecs.withColumn("cluster", _nearest(vector_to_array("features"), centers))
+    while True:
+        means = {r["cluster"]: r["m"].toArray().tolist() for r in
+                 assigned.groupBy("cluster").agg(Summarizer.mean(F.col("features")).alias("m")).collect()}
+        after = vecs.withColumn("cluster", _nearest(vector_to_array("features"), means)) if means else assigned
+        moved = after.withColumn("before", _nearest(vector_to_array("features"), centers)).filter("before <> cluster")
+        stable = moved.isEmpty()
+        assigned, centers = after, means or centers
+        if stable:
+            return assigned.select("vec_id", F.col("cluster").cast("int").alias("cluster"))
+
+
+def _mixture_posteriors(x: np.ndarray, weights: np.ndarray, means: np.ndarray, variances: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(posterior of each component, log-likelihood) by row, for diagonal covariances."""
+    logs = np.stack([np.log(w) - 0.5 * (np.log(2 * np.pi * v) + (x - m) ** 2 / v).sum(1)
+                     for w, m, v in zip(weights, means, variances, strict=True)], 1)
+    top = logs.max(1, keepdims=True)
+    total = top + np.log(np.exp(logs - top).sum(1, keepdims=True))
+    posterior = np.exp(logs - total)
+    return posterior / posterior.sum(1, keepdims=True), total[:, 0]
 
 
 def gaussian_mixture(embeddings: DataFrame, k: int = 10, max_iter: int = 100, tol: float = 0.01,
                      seed: int = SEED) -> DataFrame:
-    vecs = embedding_features(embeddings).select("vec_id", "features")
-    model = GaussianMixture(k=k, maxIter=max_iter, tol=tol, seed=seed).fit(vecs)
-    return model.transform(vecs).select("vec_id", F.col("prediction").cast("int").alias("cluster"), "probability")
+    """Mixture of ``k`` Gaussians with diagonal covariances, fitted by
+    expectation-maximization until the mean log-likelihood gains less than
+    ``tol``. Variances never fall below a thousandth of the data's, so a
+    component on a few rows stays regular.
+
+    Each task sums its rows' posteriors, values and squares; the driver adds
+    up k rows of sums for each task. Starting means are k rows picked by a hash
+    of their ids, so the start doesn't depend on how the rows are partitioned."""
+    vecs = embedding_vectors(embeddings).select("vec_id", vector_to_array("features").alias("x"))
+    start = vecs.orderBy(F.xxhash64(F.lit(seed), "vec_id"), "vec_id").limit(k).collect()
+    if not start:
+        return vecs.select("vec_id", F.lit(0).alias("cluster"), array_to_vector("x").alias("probability"))
+    spread = embedding_vectors(embeddings).select(Summarizer.variance(F.col("features")).alias("v")).first()["v"].toArray()
+    means = np.array([r["x"] for r in start])
+    floor = np.maximum(spread / 1000, 1e-9)
+    weights, variances = np.full(len(means), 1 / len(means)), np.tile(np.maximum(spread, floor), (len(means), 1))
+    before = -np.inf
+    for _ in range(max_iter):
+        def sums(batches, model=(weights, means, variances)):
+            total = 0.0
+            for batch in batches:
+                x = np.stack(batch["x"].to_numpy())
+                posterior, likelihood = _mixture_posteriors(x, *model)
+                ones = np.ones((len(x), 1))
+                total = total + posterior.T @ np.hstack([ones, likelihood[:, None], x, x * x])
+            if not np.isscalar(total):
+                yield pd.DataFrame({"component": range(len(total)), "sums": list(total)})
+        parts = vecs.select("x").mapInPandas(sums, "component int, sums array<double>").collect()
+        total = np.zeros((len(means), 2 + 2 * means.shape[1]))
+        for r in sorted(parts, key=lambda r: (r["component"], r["sums"])):
+            total[r["component"]] += r["sums"]
+        mass = np.maximum(total[:, :1], 1e-12)
+        weights = (mass / mass.sum())[:, 0]
+        means = total[:, 2:2 + means.shape[1]] / mass
+        variances = np.maximum(total[:, 2 + means.shape[1]:] / mass - means ** 2, floor)
+        likelihood = total[:, 1].sum() / total[:, 0].sum()
+        if likelihood - before < tol:
+            break
+        before = likelihood
+
+    def assign(batches, model=(weights, means, variances)):
+        for batch in batches:
+            posterior, _ = _mixture_posteriors(np.stack(batch["x"].to_numpy()), *model)
+            yield pd.DataFrame({"vec_id": batch["vec_id"], "cluster": posterior.argmax(1), "p": list(posterior)})
+    return vecs.mapInPandas(assign, "vec_id long, cluster int, p array<double>").select(
+        "vec_id", "cluster", array_to_vector("p").alias("probability"))
 
 
 def vocabulary(tokens: DataFrame, size: int = 10000) -> list[str]:
@@ -389,14 +453,17 @@ def vocabulary(tokens: DataFrame, size: int = 10000) -> list[str]:
 
 def topics(documents: DataFrame, k: int = 10, max_iter: int = 10, optimizer: str = "online",
            vocab_size: int = 10000, seed: int = SEED) -> DataFrame:
-    """LDA topic mixture per document over the most frequent tokens."""
+    """LDA topic mixture per document over the most frequent tokens. A document
+    with none of them has the prior, an even mixture."""
     toks = tokenize(documents).select("doc_id", F.filter(F.coalesce("tokens", F.array().cast("array<string>")),
                                                          lambda t: t != "").alias("tokens"))
     cv = CountVectorizerModel.from_vocabulary(vocabulary(toks, vocab_size), inputCol="tokens", outputCol="features")
     counted = cv.transform(toks)
     model = LDA(k=k, maxIter=max_iter, optimizer=optimizer, seed=seed).fit(counted)
-    return model.transform(counted).select("doc_id", "topicDistribution").withColumnRenamed(
-        "topicDistribution", "topic_distribution")
+    mixture = vector_to_array("topicDistribution")
+    empty = F.aggregate(mixture, F.lit(0.0), lambda total, x: total + x) < 0.5
+    return model.transform(counted).select("doc_id", F.when(
+        empty, array_to_vector(F.array_repeat(F.lit(1.0 / k), k))).otherwise(F.col("topicDistribution")).alias("topic_distribution"))
 
 
 # ---------------------------------------------------------------------------

@@ -528,8 +528,11 @@ def channel_profit_rollup(store_sales: DataFrame, store_returns: DataFrame, stor
 
     store_rows = _store_rows(in_window(store_sales, "ss_sold_date_sk"),
                              in_window(store_returns, "sr_returned_date_sk"), store)
-    site_of_line = web_sales.select("ws_item_sk", "ws_order_number", "ws_web_site_sk").distinct()
-    wr = (in_window(web_return_rows, "wr_returned_date_sk")
+    returned = in_window(web_return_rows, "wr_returned_date_sk")
+    lines = returned.select(F.col("wr_item_sk").alias("ws_item_sk"), F.col("wr_order_number").alias("ws_order_number")).distinct()
+    site_of_line = (web_sales.select("ws_item_sk", "ws_order_number", "ws_web_site_sk")
+                    .join(lines, ["ws_item_sk", "ws_order_number"], "left_semi").distinct())
+    wr = (returned
           .join(site_of_line, (F.col("wr_item_sk") == F.col("ws_item_sk"))
                 & (F.col("wr_order_number") == F.col("ws_order_number")), "left"))
     web_rows = (
@@ -1043,18 +1046,25 @@ Q28_BANDS = [
 
 def price_band_statistics(store_sales: DataFrame, bands=None) -> DataFrame:
     """q28: mean, count and distinct count of list price in six quantity
-    bands, each with alternative price, coupon and cost windows. All
-    eighteen aggregates come from one scan instead of six joined scans."""
+    bands, each with alternative price, coupon and cost windows.
+
+    The bands don't overlap, so a line has one band at most. Lines are counted
+    by band and price first; what is left has a row for each price."""
     bands = bands or Q28_BANDS
+    band = F.coalesce(*(F.when(
+        F.col("ss_quantity").between(lo, hi) & (F.col("ss_list_price").between(lp, lp + 10) | F.col("ss_coupon_amt").between(ca, ca + 1000)
+                                                | F.col("ss_wholesale_cost").between(wc, wc + 20)), k)
+        for k, ((lo, hi), lp, ca, wc) in enumerate(bands, start=1)))
+    lowest, highest = min(b[0][0] for b in bands), max(b[0][1] for b in bands)
+    prices = (store_sales.filter(F.col("ss_quantity").between(lowest, highest) & F.col("ss_list_price").isNotNull())
+              .withColumn("band", band).filter("band is not null").groupBy("band", "ss_list_price").agg(F.count(F.lit(1)).alias("n")))
     aggs = []
-    for k, ((lo, hi), lp, ca, wc) in enumerate(bands, start=1):
-        cond = (F.col("ss_quantity").between(lo, hi)
-                & (F.col("ss_list_price").between(lp, lp + 10) | F.col("ss_coupon_amt").between(ca, ca + 1000)
-                   | F.col("ss_wholesale_cost").between(wc, wc + 20)))
-        price = F.when(cond, F.col("ss_list_price"))
-        aggs += [F.avg(price).alias(f"b{k}_lp"), F.count(price).alias(f"b{k}_cnt"),
-                 F.count_distinct(price).alias(f"b{k}_cntd")]
-    return store_sales.agg(*aggs)
+    for k in range(1, len(bands) + 1):
+        n = F.sum(F.when(F.col("band") == k, F.col("n")))
+        total = F.sum(F.when(F.col("band") == k, F.col("n") * F.col("ss_list_price")))
+        aggs += [(total / n).cast("decimal(11,6)").alias(f"b{k}_lp"), F.coalesce(n, F.lit(0)).alias(f"b{k}_cnt"),
+                 F.count(F.when(F.col("band") == k, 1)).alias(f"b{k}_cntd")]
+    return prices.agg(*aggs)
 
 
 # Category, class and brand combinations of q53 and q63: values of the benchmark.
@@ -1151,7 +1161,8 @@ def weekday_sales_year_over_year(store_sales: DataFrame, store: DataFrame, date_
     the two years are matched on store id (shared by store versions)."""
     dn = F.col("d_day_name")
     sums = [F.sum(F.when(dn == day, F.col("ss_sales_price"))).alias(f"{day[:3].lower()}_sales") for day in WEEKDAYS]
-    weekly = (store_sales.join(date_dim.select("d_date_sk", "d_week_seq", "d_day_name"),
+    weekly = (store_sales.filter(_seq_key_range("ss_sold_date_sk", month_lo - 1, month_lo + 24))
+              .join(date_dim.select("d_date_sk", "d_week_seq", "d_day_name"),
                                F.col("ss_sold_date_sk") == F.col("d_date_sk"))
               .groupBy("d_week_seq", "ss_store_sk").agg(*sums))
     cols = [f"{day[:3].lower()}_sales" for day in WEEKDAYS]

@@ -6,7 +6,7 @@ reduced on the cluster to an order-free fingerprint, so only one number per
 report reaches the driver. A report runs in its own job group and is
 cancelled when it passes its timeout. Records are appended as JSON lines
 partitioned by run timestamp; running again with the same timestamp and
-folder skips the iterations already recorded.
+folder skips the reports already recorded for an iteration.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ import io
 import threading
 import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,13 +26,15 @@ from quarry.plans import retail, tpch
 from quarry.plans.loading import RUN_RECORD_SCHEMA, read_run_records, write_run_records
 from quarry.session import new_work_dir
 
-REPORTS = {
-    "tpch_q1": tpch.run_q1, "tpch_q3": tpch.run_q3, "tpch_q5": tpch.run_q5, "tpch_q6": tpch.run_q6,
-    "tpch_q13": tpch.run_q13, "tpch_q18": tpch.run_q18,
-    "tpcds_q3": retail.run_q3, "tpcds_q42": retail.run_q42, "tpcds_q43": retail.run_q43,
-    "tpcds_q52": retail.run_q52, "tpcds_q55": retail.run_q55, "tpcds_q65": retail.run_q65,
-    "tpcds_q96": retail.run_q96, "tpcds_q98": retail.run_q98, "tpcds_ss_max": retail.run_ss_max,
-}
+
+
+def _reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every report of the order and retail modules by its benchmark name."""
+    return {f"{prefix}_{name.removeprefix('run_')}": job for prefix, module in (("tpch", tpch), ("tpcds", retail))
+            for name, job in vars(module).items() if name.startswith("run_")}
+
+
+REPORTS = _reports()
 DEFAULT_SUITE = ["tpcds_q3", "tpcds_q42", "tpcds_q52", "tpcds_q55", "tpcds_q96", "tpcds_ss_max"]
 
 
@@ -53,14 +56,16 @@ def run_report(spark: SparkSession, root: str, name: str, timeout_s: float) -> d
         sc = spark.sparkContext
         sc.setJobGroup(group, f"suite report {name}", interruptOnCancel=True)
         try:
-            df, built = _timed(lambda: REPORTS[name](spark, root))
-            _, analysed = _timed(lambda: df.schema)
+            df = fingerprint(REPORTS[name](spark, root))
             plan = io.StringIO()
             with contextlib.redirect_stdout(plan):
-                _, planned = _timed(lambda: df.explain(mode="simple"))
-            row, executed = _timed(lambda: fingerprint(df).first())
-            out.update(parsingTime=built, analysisTime=analysed, optimizationTime=0.0, planningTime=planned,
-                       executionTime=executed, result=row["fingerprint"], queryExecution=plan.getvalue())
+                df.explain(mode="simple")
+            row, executed = _timed(df.first)
+            phases = df._jdf.queryExecution().tracker().phases()
+            took = {phase: float(phases.apply(phase).durationMs()) if phases.contains(phase) else 0.0
+                    for phase in ("parsing", "analysis", "optimization", "planning")}
+            out.update({f"{phase}Time": ms for phase, ms in took.items()}, executionTime=executed,
+                       result=row["fingerprint"], queryExecution=plan.getvalue())
         except BaseException as exc:
             error.append(exc)
 
@@ -74,16 +79,18 @@ def run_report(spark: SparkSession, root: str, name: str, timeout_s: float) -> d
     if error:
         out.update(parsingTime=None, analysisTime=None, optimizationTime=None, planningTime=None,
                    executionTime=None, result=None,
-                   failure={"className": type(error[0]).__name__, "message": str(error[0])[:2000]})
+                   failure={"className": type(error[0]).__name__, "message": str(error[0])})
     return out
 
 
-def _recorded_iterations(spark: SparkSession, out_dir: str, run_ts: int) -> set[int]:
+def _recorded(spark: SparkSession, out_dir: str, run_ts: int) -> set[tuple[int, str]]:
+    """(iteration, report) pairs of the run that are in the folder."""
     try:
         stored = read_run_records(spark, out_dir)
     except Exception:
         return set()
-    return {r["iteration"] for r in stored.filter(F.col("timestamp") == run_ts).select("iteration").distinct().collect()}
+    return {(r["iteration"], r["name"]) for r in stored.filter(F.col("timestamp") == run_ts).select(
+        "iteration", F.explode("results.name").alias("name")).collect()}
 
 
 def run_query_suite(spark: SparkSession, root: str, names: list[str] | None = None, iterations: int = 3,
@@ -100,11 +107,11 @@ def run_query_suite(spark: SparkSession, root: str, names: list[str] | None = No
               "sqlConf": {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions",
                                                           "spark.sql.autoBroadcastJoinThreshold")},
               "defaultParallelism": spark.sparkContext.defaultParallelism}
-    done = _recorded_iterations(spark, out_dir, run_ts)
+    done = _recorded(spark, out_dir, run_ts)
     for iteration in range(1, iterations + 1):
-        if iteration in done:
+        results = [run_report(spark, root, name, timeout_s) for name in names if (iteration, name) not in done]
+        if not results:
             continue
-        results = [run_report(spark, root, name, timeout_s) for name in names]
         record = spark.createDataFrame([(run_ts, iteration, tags, config, results)], RUN_RECORD_SCHEMA)
         write_run_records(record, out_dir)
     stored = read_run_records(spark, out_dir).filter(F.col("timestamp") == run_ts)

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.text import WHITESPACE_CLASS, line_total, text_lines
-from quarry.operators.partitioning import spread_for_cpu
 from quarry.session import new_work_dir
 from quarry.sources.tables import read_table
 
@@ -25,7 +24,7 @@ def document_lines(documents: DataFrame) -> DataFrame:
 def _words(documents: DataFrame, *keep: str) -> DataFrame:
     """One row per white-space separated word (empty pieces from leading or
     trailing white space are dropped after the explode, in generated code)."""
-    pieces = spread_for_cpu(documents).select(*keep, F.explode(F.split(F.col("text"), WHITESPACE_CLASS + "+", -1)).alias("word"))
+    pieces = documents.select(*keep, F.explode(F.split(F.col("text"), WHITESPACE_CLASS + "+", -1)).alias("word"))
     return pieces.filter(F.col("word") != F.lit(""))
 
 

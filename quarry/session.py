@@ -2,8 +2,8 @@
 
 Jobs that write files (partitioned tables, packed containers, sorted runs)
 put them under a folder every executor can reach. On a cluster that is the
-folder named by ``spark.checkpoint.dir``; when it is unset the session's
-warehouse folder is used. Neither is ever a machine-local temporary folder
+folder named by ``spark.checkpoint.dir``, which must be set there; in local
+mode the session's warehouse folder is used if it is unset. Neither is ever a machine-local temporary folder
 chosen by this library.
 """
 
@@ -50,6 +50,8 @@ def shared_root(spark: SparkSession) -> str:
     conf = spark.conf.get("spark.checkpoint.dir", None)
     if conf:
         return conf.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 
