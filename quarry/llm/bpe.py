@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import base64
 import os
-import re
 import unicodedata
 import uuid
 from collections.abc import Iterator
@@ -24,15 +23,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.words import text_chunks
+from quarry.llm.words import range_hashes, text_chunks
 from quarry.sources.tables import read_table
 
 # Pieces per query, steps per query, and pieces that a task remembers.
 BLOCK_PIECES = 25_000
 BLOCK_STEPS = 64
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 
-SPACES = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
+# Texts are split in runs of about this size.
+CHUNK_BYTES = 2 << 20
+
+# Kinds of characters, and the code points that are white space.
+SIGN, LETTER, NUMBER, SPACE = range(4)
+SPACES = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
+
+# What follows the apostrophe of a contraction.
+CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 
 CONTRACT = f"""
 with recursive steps as (
@@ -53,9 +60,8 @@ select piece, tokens, done from steps where done or step = {BLOCK_STEPS} order b
 
 # The vocabulary holds each byte as the character with the same code.
 DECODE = """
-select piece, string_agg(bytes, '' order by place) as bytes
-from (select piece, unnest(tokens) as token, unnest(range(len(tokens))) as place from pieces) join vocabulary using (token)
-group by piece order by piece"""
+select string_agg(bytes, '' order by place) as text, list(length(bytes) order by place) as sizes
+from positions join vocabulary using (token)"""
 
 
 def load_ranks(path: str) -> list[bytes]:
@@ -66,32 +72,43 @@ def load_ranks(path: str) -> list[bytes]:
     return [ranks[k] for k in range(len(ranks))]
 
 
-@lru_cache(maxsize=2)
-def split_pattern(characters: int = 0x110000) -> re.Pattern:
-    """English contractions; letters, numbers or other signs with an optional
-    space before them; white space, of which the last one stays with a word.
-
-    The pattern is right for texts whose code points are below ``characters``.
-    Patterns for the first 65,536 run several times faster than complete ones.
-    """
-    def ranges(kind: str) -> str:
-        marks = np.fromiter((unicodedata.category(chr(c))[0] == kind for c in range(characters)), bool, characters)
-        edges = np.flatnonzero(np.diff(np.concatenate(([False], marks, [False])).view(np.int8)))
-        return "".join(f"\\U{a:08x}-\\U{b - 1:08x}" for a, b in edges.reshape(-1, 2).tolist())
-    letters, numbers = ranges("L"), ranges("N")
-    return re.compile(f"'s|'t|'re|'ve|'m|'ll|'d| ?[{letters}]+| ?[{numbers}]+| ?[^{SPACES}{letters}{numbers}]+"
-                      f"|[{SPACES}]+(?![^{SPACES}])|[{SPACES}]+")
-
-
-def split_texts(data: np.ndarray, offsets: np.ndarray) -> list[list[str]]:
-    """The pieces of each text. Only bytes from 0xF0 on start longer code points."""
-    plain, complete = split_pattern(0x10000), split_pattern()
-    out = []
-    for start, end in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True):
-        part = data[start:end]
-        pattern = complete if len(part) and part.max() >= 0xF0 else plain
-        out.append(pattern.findall(part.tobytes().decode("utf-8", "replace")))
-    return out
+@lru_cache(maxsize=1)
+def _kinds() -> np.ndarray:
+    """Whether each code point is a letter, a number, white space or another sign."""
+    kinds = np.array([{"L": LETTER, "N": NUMBER}.get(unicodedata.category(chr(c))[0], SIGN) for c in range(0x110000)], np.uint8)
+    kinds[SPACES] = SPACE
+    return kinds
+
+
+def split_texts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Where the pieces of the texts start, in bytes. A piece is an English
+    contraction (CONTRACTIONS), or letters, numbers or other signs with an
+    optional space before them, or white space, of which the last one before
+    other characters stands alone. Bytes that are not UTF-8 are other signs."""
+    text = data.tobytes().decode("utf-8", "surrogateescape").encode("utf-32-le", "surrogatepass")
+    points = np.frombuffer(text, np.uint32)
+    wide = (points >= 0x80).astype(np.int8) + (points >= 0x800) + (points >= 0x10000)
+    wide[(points >= 0xDC80) & (points <= 0xDCFF)] = 0
+    at = np.arange(len(points) + 1)
+    at[1:] += np.cumsum(wide)
+    kind = np.append(_kinds()[points], SIGN)
+    points = np.append(points, 0)
+    begins = np.zeros(len(points), bool)
+    begins[np.searchsorted(at, offsets)] = True
+    starts = begins.copy()
+    starts[1:] |= kind[1:] != kind[:-1]
+    last_space = np.flatnonzero((kind[:-1] == SPACE) & (kind[1:] != SPACE) & ~begins[1:])
+    starts[last_space] = True
+    starts[last_space[points[last_space] == ord(" ")] + 1] = False
+    quotes = np.flatnonzero((points == ord("'")) & starts)
+    for ending in CONTRACTIONS:
+        found = quotes
+        for place, letter in enumerate(ending, 1):
+            found = found[points[np.minimum(found + place, len(points) - 1)] == ord(letter)]
+            found = found[~begins[found + place]]
+        starts[found + 1] = False
+        starts[found + 1 + len(ending)] = True
+    return at[:-1][starts[:-1]]
 
 
 class Codec:
@@ -99,6 +116,7 @@ class Codec:
 
     def __init__(self, tokens: list[bytes]):
         self.ranks = {token: rank for rank, token in enumerate(tokens)}
+        self.known: dict[bytes, tuple[bytes, bytes]] = {}
         self.byte_ids = np.array([self.ranks[bytes([b])] for b in range(256)], np.int32)
         merges = [(self.ranks[t[:k]] << 32 | self.ranks[t[k:]], rank) for t, rank in self.ranks.items()
                   for k in range(1, len(t)) if t[:k] in self.ranks and t[k:] in self.ranks]
@@ -120,14 +138,15 @@ class Codec:
         self.duck.unregister("pieces")
         return found
 
-    def encode(self, pieces: list[bytes]) -> list[np.ndarray]:
-        """Token ids of each piece. A piece that is a token itself needs no merge."""
-        nothing = np.empty(0, np.int32)
-        out = [nothing] * len(pieces)
+    def encode(self, pieces: list[bytes]) -> list[bytes]:
+        """Token ids of each piece, as little-endian 32-bit integers. A piece that
+        is a token itself needs no merge."""
+        out = [b""] * len(pieces)
         left = []
         for k, piece in enumerate(pieces):
-            if piece in self.ranks:
-                out[k] = np.array([self.ranks[piece]], np.int32)
+            rank = self.ranks.get(piece)
+            if rank is not None:
+                out[k] = rank.to_bytes(4, "little")
             elif piece:
                 left.append(k)
         sizes = [len(pieces[k]) for k in left]
@@ -135,25 +154,49 @@ class Codec:
         while left:
             found = self._query(CONTRACT, left, sizes, tokens)
             lists = pa.concat_arrays(found["tokens"].chunks)
-            offsets, values = lists.offsets.to_numpy(), lists.values.to_numpy()
-            unfinished = []
-            for k, start, end, done in zip(found["piece"].to_pylist(), offsets[:-1].tolist(), offsets[1:].tolist(), found["done"].to_pylist(), strict=True):
-                out[k] = values[start:end]
-                if not done:
-                    unfinished.append(k)
-            left, sizes = unfinished, [len(out[k]) for k in unfinished]
-            tokens = np.concatenate([nothing, *(out[k] for k in left)])
+            offsets, ids = (lists.offsets.to_numpy() * 4).tolist(), lists.values.to_numpy().astype("<i4").tobytes()
+            for k, start, end in zip(found["piece"].to_pylist(), offsets[:-1], offsets[1:], strict=True):
+                out[k] = ids[start:end]
+            left = found["piece"].to_numpy()[~found["done"].to_numpy()].tolist()
+            sizes = [len(out[k]) // 4 for k in left]
+            tokens = np.frombuffer(b"".join([out[k] for k in left]), "<i4")
         return out
 
-    def decode(self, tokens: list[np.ndarray]) -> list[bytes]:
-        """Bytes of each list of token ids."""
-        out = [b""] * len(tokens)
-        full = [k for k, t in enumerate(tokens) if len(t)]
-        if full:
-            found = self._query(DECODE, full, [len(tokens[k]) for k in full], np.concatenate([tokens[k] for k in full]))
-            for k, text in zip(found["piece"].to_pylist(), found["bytes"].to_pylist(), strict=True):
-                out[k] = text.encode("latin-1")
-        return out
+    def decode(self, tokens: list[bytes]) -> list[bytes]:
+        """Bytes that each piece's token ids stand for."""
+        ids = np.frombuffer(b"".join(tokens), "<i4")
+        if not len(ids):
+            return [b""] * len(tokens)
+        self.duck.register("positions", pa.table({"place": np.arange(len(ids)), "token": ids}))
+        text, sizes = self.duck.sql(DECODE).fetchall()[0]
+        self.duck.unregister("positions")
+        text = text.encode("latin-1")
+        ends = np.concatenate(([0], np.cumsum(sizes)))[np.cumsum([0] + [len(t) // 4 for t in tokens])].tolist()
+        return [text[a:b] for a, b in zip(ends[:-1], ends[1:], strict=True)]
+
+    def look_up(self, pieces: list[bytes]) -> list[tuple[bytes, bytes]]:
+        """Token ids and decoded bytes of each piece. Those of earlier calls are
+        remembered, up to REMEMBERED pieces."""
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        new = [p for p in pieces if p not in self.known]
+        for start in range(0, len(new), BLOCK_PIECES):
+            block = new[start:start + BLOCK_PIECES]
+            ids = self.encode(block)
+            self.known.update(zip(block, zip(ids, self.decode(ids), strict=True), strict=True))
+        return [self.known[p] for p in pieces]
+
+
+def _strung(parts: list[bytes], order: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    """Put ``parts`` in a row in the given order, and cut the row before the
+    places ``cuts`` of the order."""
+    sizes = np.fromiter(map(len, parts), np.int64, len(parts))
+    begins = np.cumsum(sizes) - sizes
+    ends = np.concatenate(([0], np.cumsum(sizes[order])))
+    source = np.repeat(begins[order] - ends[:-1], sizes[order])
+    source += np.arange(len(source))
+    row = np.frombuffer(b"".join(parts), np.uint8)[source]
+    return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(ends[cuts]), pa.py_buffer(row)]).cast(pa.binary())
 
 
 _codecs: dict[str, Codec] = {}
@@ -187,22 +230,17 @@ def encode_decode(docs: DataFrame, tokens: list[bytes], id_col: str = "doc_id",
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(vocabulary)
-        ids: dict[str, bytes] = {}
-        texts: dict[str, bytes] = {}
         for batch in batches:
-            for first, data, offsets in text_chunks(batch.column(1), 4 << 20):
-                if len(ids) > REMEMBERED:
-                    ids, texts = {}, {}
-                pieces = split_texts(data, offsets)
-                new = list({p for words in pieces for p in words if p not in ids})
-                for start in range(0, len(new), BLOCK_PIECES):
-                    block = new[start:start + BLOCK_PIECES]
-                    encoded = codec.encode([p.encode() for p in block])
-                    for piece, found, back in zip(block, encoded, codec.decode(encoded), strict=True):
-                        ids[piece], texts[piece] = found.tobytes(), back
+            for first, data, offsets in text_chunks(batch.column(1), CHUNK_BYTES):
+                starts = split_texts(data, offsets)
+                ends = np.append(starts[1:], len(data))[:len(starts)]
+                _, sample, order = np.unique(range_hashes(data, starts, ends), return_index=True, return_inverse=True)
+                raw = data.tobytes()
+                found = codec.look_up([raw[a:b] for a, b in zip(starts[sample].tolist(), ends[sample].tolist(), strict=True)])
+                cuts = np.searchsorted(starts, offsets)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, len(pieces)), pa.array([b"".join(map(ids.__getitem__, words)) for words in pieces], pa.binary()),
-                     pa.array([b"".join(map(texts.__getitem__, words)) for words in pieces], pa.binary())], ["id", "token_ids", "decoded"])
+                    [batch.column(0).slice(first, len(offsets) - 1), _strung([ids for ids, _ in found], order, cuts),
+                     _strung([text for _, text in found], order, cuts)], ["id", "token_ids", "decoded"])
     return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).mapInArrow(
         run, "id long, token_ids binary, decoded binary").withColumnRenamed("id", id_col)
 
