@@ -111,11 +111,13 @@ def join_inner(spark: SparkSession, root: str) -> DataFrame:
 
 def join_left(spark: SparkSession, root: str) -> DataFrame:
     """Left outer join with an extra condition in ON: every store, with its
-    returns counted only for reasons below 10."""
+    returns counted only for reasons below 10. Returns are counted by store
+    before the join, so a busy store is one row in it."""
     t = Tables(spark, root)
-    return (t.store.join(t.store_returns, (F.col("s_store_sk") == F.col("sr_store_sk"))
-                         & (F.col("sr_reason_sk") < 10), "left")
-            .groupBy("s_store_sk").agg(F.count("sr_item_sk").alias("returns")))
+    returns = (t.store_returns.filter(F.col("sr_reason_sk") < 10)
+               .groupBy("sr_store_sk").agg(F.count("sr_item_sk").alias("returns")))
+    return (t.store.join(returns, F.col("s_store_sk") == F.col("sr_store_sk"), "left")
+            .groupBy("s_store_sk").agg(F.coalesce(F.sum("returns"), F.lit(0)).alias("returns")))
 
 
 def join_right(spark: SparkSession, root: str) -> DataFrame:
@@ -182,9 +184,11 @@ def join_cross(spark: SparkSession, root: str) -> DataFrame:
 
 
 def join_semi(spark: SparkSession, root: str) -> DataFrame:
-    """EXISTS: items sold in store that were also returned."""
+    """EXISTS: items sold in store that were also returned. Each returned item
+    enters the join once, however often it came back."""
     t = Tables(spark, root)
-    return (t.item.join(t.store_returns, F.col("i_item_sk") == F.col("sr_item_sk"), "left_semi")
+    returned = t.store_returns.select("sr_item_sk").distinct()
+    return (t.item.join(returned, F.col("i_item_sk") == F.col("sr_item_sk"), "left_semi")
             .select("i_item_sk"))
 
 
