@@ -85,9 +85,13 @@ def _profile(size: int):
         held = 0
 
         def frequent() -> pa.RecordBatch:
-            found, counts = np.unique(np.concatenate(block or [np.empty(0, np.uint64)]), return_counts=True)
-            keep = counts >= BLOCK_DOCUMENTS
-            found, counts = found[keep].view(np.int64), counts[keep]
+            # Sorted in place: a shingle of enough documents equals the one that far ahead.
+            held_sets = np.concatenate(block or [np.empty(0, np.uint64)])
+            block.clear()
+            held_sets.sort()
+            ahead = held_sets[BLOCK_DOCUMENTS - 1:]
+            found, counts = np.unique(ahead[ahead == held_sets[:len(ahead)]], return_counts=True)
+            found, counts = found.view(np.int64), counts + BLOCK_DOCUMENTS - 1
             return _rows(True, pa.array(found), np.zeros(len(found), np.int64), counts, [None] * len(found))
 
         for batch in batches:
@@ -98,7 +102,7 @@ def _profile(size: int):
                 held += len(shingles)
                 if held >= BLOCK_SHINGLES:
                     yield frequent()
-                    block, held = [], 0
+                    held = 0
             yield _rows(False, batch.column(0), nodes, sizes, sketches)
         yield frequent()
     return run

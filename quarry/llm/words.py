@@ -27,7 +27,7 @@ def _power_table(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the hash base and of its inverse modulo 2**64."""
     if size > len(_powers.get("up", ())):
         for name, base in (("up", _BASE), ("down", _BASE_INVERSE)):
-            steps = np.full(max(size, CHUNK_BYTES + 1), base, np.uint64)
+            steps = np.full(1 << (size - 1).bit_length(), base, np.uint64)
             steps[0] = 1
             _powers[name] = np.multiply.accumulate(steps)
     return _powers["up"], _powers["down"]
