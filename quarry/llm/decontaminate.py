@@ -6,7 +6,8 @@ name becomes a placeholder of its type. Windows of template words are hashed
 and joined with the benchmark's. A document that shares most windows of an item
 is then checked for slot consistency: one value of the item must always have
 been replaced by the same value in the document. Chance matches of templates
-fail this check.
+fail this check. A template can occur at several places of a document, so the
+check is made for each alignment of the item with the document.
 """
 
 from __future__ import annotations
@@ -25,6 +26,9 @@ from quarry.sources.tables import read_table
 WINDOW = 8
 MIN_SHARE = 0.5
 
+# Words by which parts of one copy may be shifted against each other.
+MAX_SHIFT = 16
+
 # Benchmark windows are sent to every task in blocks of this many (8 bytes each).
 BLOCK_WINDOWS = 4_000_000
 
@@ -111,6 +115,47 @@ def _find(size: int, wanted=None):
 _FOUND = "id long, template long, place int, slots array<long>"
 
 
+def _merge(alignments: list[dict[int, set[tuple[int, int]]]]) -> tuple[int, int]:
+    """(item windows covered, values changed) by ``alignments``, taken in order.
+    Each adds the windows that are not covered yet, unless one of their values
+    was replaced by another value before."""
+    covered: set[int] = set()
+    replaced: dict[int, int] = {}
+    for windows in alignments:
+        fresh = windows.keys() - covered
+        pairs = set().union(*(windows[k] for k in fresh))
+        values = dict(pairs)
+        if len(values) == len(pairs) and all(replaced.get(old, new) == new for old, new in pairs):
+            covered |= fresh
+            replaced |= values
+    return len(covered), sum(old != new for old, new in replaced.items())
+
+
+def best_alignment(hits: list[dict]) -> tuple[int, int]:
+    """(item windows covered, values changed) of the best copy of an item among
+    the ``hits`` of a document (place, item_place, slots, item_slots).
+
+    Every alignment is tried with those near it, so other text in the document
+    cannot hide a copy. All are also tried together, from the first one on, as
+    the parts of an item can be far apart."""
+    by_shift: dict[int, dict[int, set[tuple[int, int]]]] = {}
+    for hit in hits:
+        windows = by_shift.setdefault(hit["place"] - hit["item_place"], {})
+        windows.setdefault(hit["item_place"], set()).update(zip(hit["item_slots"], hit["slots"], strict=True))
+    near = sorted(range(-MAX_SHIFT, MAX_SHIFT + 1), key=abs)
+    tries = [[by_shift[shift + k] for k in near if shift + k in by_shift] for shift in by_shift]
+    tries.append([by_shift[shift] for shift in sorted(by_shift)])
+    return max(map(_merge, tries), key=lambda found: (found[0], -found[1]))
+
+
+def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        best = [best_alignment(hits.as_py()) for hits in batch.column(3)]
+        yield pa.RecordBatch.from_arrays(
+            [*batch.columns[:3], pa.array([n for n, _ in best], pa.int64()), pa.array([changed for _, changed in best], pa.int64())],
+            ["id", "item", "windows", "n", "n_changed"])
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                item_col: str = "item_id", item_text_col: str = "text", size: int = WINDOW,
                min_share: float = MIN_SHARE) -> DataFrame:
@@ -140,17 +185,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     if found is None:
         found = spark.createDataFrame([], _FOUND)
     matched = found.join(items, "template")
-    aligned = matched.groupBy("id", "item", "item_place").agg(
-        F.first("template").alias("template"), F.min(F.struct("place", "slots", "item_slots")).alias("at"))
-    pairs = aligned.groupBy("id", "item").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.array_distinct(F.flatten(F.collect_list(F.arrays_zip("at.item_slots", "at.slots")))).alias("values"))
+    pairs = matched.groupBy("id", "item").agg(F.collect_list(F.struct("place", "item_place", "slots", "item_slots")).alias("hits"))
     sizes = items.groupBy("item").agg(F.countDistinct("item_place").alias("windows"))
-    replaced = F.size(F.array_distinct(F.transform("values", lambda v: v["item_slots"])))
-    return pairs.join(sizes, "item").withColumn("share", F.col("n") / F.col("windows")).filter(
-        (F.col("share") >= min_share) & (replaced == F.size("values"))).select(
-        F.col("id").alias(id_col), F.col("item").alias(item_col), "share",
-        F.size(F.filter("values", lambda v: v["item_slots"] != v["slots"])).cast("long").alias("n_changed"))
+    likely = pairs.join(sizes, "item").filter(F.size(F.array_distinct("hits.item_place")) / F.col("windows") >= min_share)
+    return likely.select("id", "item", "windows", "hits").mapInArrow(
+        _align, "id long, item long, windows long, n long, n_changed long").withColumn("share", F.col("n") / F.col("windows")).filter(
+        F.col("share") >= min_share).select(F.col("id").alias(id_col), F.col("item").alias(item_col), "share", "n_changed")
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
