@@ -36,6 +36,8 @@ KEYWORDS = (b"password", b"passwd", b"secret", b"token", b"apikey", b"api_key")
 WINDOW = 20
 THRESHOLDS = {"hex": 3.1, "alphanumeric": 3.6, "base64": 3.8}
 
+SEPARATORS = "+/_=-"
+
 # Strings that look random and are not secret: UUIDs, dates and other plain
 # numbers with separators, placeholders, and lower-case slugs with a number.
 ALLOWED = (
@@ -93,20 +95,27 @@ def random_strings(text: str) -> Iterator[tuple[int, int]]:
             yield found.start() + high[0], found.start() + min(high[-1] + WINDOW, len(value))
 
 
+def without_known(text: str, known: list[tuple[int, int]]) -> str:
+    """``text`` with spaces in place of the ``known`` secrets (sorted spans) and
+    of a separator on each side, which joins a secret to other strings."""
+    parts, done = [], 0
+    for start, end in known:
+        start -= start > 0 and text[start - 1] in SEPARATORS
+        end += end < len(text) and text[end] in SEPARATORS
+        if end > done:
+            start = max(start, done)
+            parts += [text[done:start], " " * (end - start)]
+            done = end
+    return "".join([*parts, text[done:]])
+
+
 def find_secrets(text: str) -> list[tuple[int, int, int]]:
     """(start, kind, end) of every secret, in order; ``kind`` indexes KINDS."""
     spans = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 8]
     spans += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text) if len(m[0]) >= 16]
     spans += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
     known = sorted((start, end) for start, _, end in spans)
-    at, reach = 0, 0
-    for start, end in random_strings(text):
-        while at < len(known) and known[at][0] < end:
-            reach = max(reach, known[at][1])
-            at += 1
-        if start >= reach:
-            spans.append((start, 3, end))
-    return sorted(spans)
+    return sorted(spans + [(start, 3, end) for start, end in random_strings(without_known(text, known))])
 
 
 def _runs_by_document(flags: np.ndarray, offsets: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
