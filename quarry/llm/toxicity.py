@@ -110,12 +110,16 @@ def build_automaton(terms: list[str]) -> Automaton:
     return Automaton(symbols, np.array(rows, np.int32), term, edits, max(map(len, terms), default=0))
 
 
-def find_terms(automaton: Automaton, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(starts, ends, states, starts of all words) of the words that match."""
+def find_terms(automaton: Automaton, text: str, cuts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(starts, ends, states, starts of all words) of the words that match. No
+    word goes over one of the ``cuts``, where documents meet."""
     points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
     symbols = np.concatenate((automaton.symbols[np.minimum(points, 65535)], [np.uint8(0)]))
     solid = np.concatenate(([False], symbols > 0))
-    starts, ends = np.flatnonzero(solid[1:] & ~solid[:-1]), np.flatnonzero(solid[:-1] & ~solid[1:])
+    begins, stops = solid[1:] & ~solid[:-1], solid[:-1] & ~solid[1:]
+    if cuts is not None:
+        begins[cuts], stops[cuts] = solid[1:][cuts], solid[:-1][cuts]
+    starts, ends = np.flatnonzero(begins), np.flatnonzero(stops)
     length = ends - starts
     walking = np.flatnonzero(length <= automaton.longest + 1)
     state = np.ones(len(starts), np.int32)
@@ -135,7 +139,7 @@ def features(model: ToxicityModel, texts: pa.Array) -> Iterator[tuple[int, np.nd
     for first, data, offsets in text_chunks(texts, 1 << 18):
         text = data.tobytes().decode("utf-8", "replace")
         points = np.concatenate(([0], np.cumsum((data & 0xC0) != 0x80)))[offsets]
-        starts, ends, states, words = find_terms(automaton, text)
+        starts, ends, states, words = find_terms(automaton, text, points)
         rows = len(offsets) - 1
         out = np.zeros((rows, 5))
         out[:, 0] = 1
