@@ -5,13 +5,16 @@ same language and source. For each such group the minimum covariance
 determinant (MCD) estimate gives a centre and a covariance that outliers cannot
 distort: concentration steps repeat the estimate on the three quarters of the
 texts nearest to it. Texts far from the centre in Mahalanobis distance are
-rejected. Every step is an aggregation by group over a narrow table of
-statistics, so a group of any size is spread over all tasks.
+rejected. Small groups say little about themselves, so the estimate of a group
+is shrunk towards that of its language, and a language's towards that of all
+texts. Every step is an aggregation by group over a narrow table of statistics,
+so a group of any size is spread over all tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +34,12 @@ SYMBOLS = b"#*$%&|<>"
 FLOORS = {"word_length": 0.5, "symbol_share": 0.05, "line_repeats": 0.15, "word_repeats": 0.15}
 KEPT_SHARE = 0.75
 STEPS = 3
-MIN_GROUP = 40
+
+# Peers from the whole to the single group. The estimate of the wider peers
+# counts as much as this many texts of the group: enough that a text alone in
+# its language and source cannot pass as their norm.
+LEVELS = ([], ["lang"], ["lang", "source"])
+PRIOR_TEXTS = 120
 
 # Median and 0.99999 quantile of the chi-square distribution with 4 degrees of freedom.
 CHI_MEDIAN, CHI_LIMIT = 3.357, 28.47
@@ -94,46 +102,90 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          ["id", "lang", "source", *_COUNTS])
 
 
-def _with_inverse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Invert each group's covariance, after raising its variances to the floor."""
-    names = list(FLOORS)
+def _shrink(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pool each group's texts with PRIOR_TEXTS texts like those of the wider
+    peers, and invert the covariance after raising its variances to the floor."""
+    count = len(FLOORS)
     for batch in batches:
-        table = batch.to_pydict()
-        inverses = []
-        for row in range(len(batch)):
-            cov = np.array([[table[f"c_{min(a, b)}_{max(a, b)}"][row] for b in range(len(names))] for a in range(len(names))], float)
-            cov += np.diag(np.square(list(FLOORS.values())))
-            inverses.append(np.linalg.inv(cov).ravel().tolist())
+        means, covs, inverses = [], [], []
+        for row in batch.select(["size", "mean", "cov", "p_mean", "p_cov"]).to_pylist():
+            mean, cov = np.zeros(count), np.zeros((count, count))
+            if row["size"]:
+                mean, cov = np.array(row["mean"]), np.array(row["cov"]).reshape(count, count)
+            if row["p_mean"] is not None:
+                own = row["size"] / (row["size"] + PRIOR_TEXTS)
+                gap = mean - row["p_mean"]
+                mean = own * mean + (1 - own) * np.array(row["p_mean"])
+                cov = own * cov + (1 - own) * np.array(row["p_cov"]).reshape(count, count) + own * (1 - own) * np.outer(gap, gap)
+            means.append(mean.tolist())
+            covs.append(cov.ravel().tolist())
+            inverses.append(np.linalg.inv(cov + np.diag(np.square(list(FLOORS.values())))).ravel().tolist())
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), batch.column(1), *(batch.column(f"m_{k}") for k in range(len(names))), pa.array(inverses, pa.list_(pa.float64()))],
-            ["g_lang", "g_source", *(f"m_{k}" for k in range(len(names))), "inverse"])
+            [batch.column("g_lang"), batch.column("g_source"), *(pa.array(v, pa.list_(pa.float64())) for v in (means, covs, inverses)), batch.column("p_scale")],
+            ["g_lang", "g_source", "mean", "cov", "inverse", "p_scale"])
+
+
+def _same(keys: list[str], left: str, right: str) -> Column:
+    return reduce(Column.__and__, (F.col(left + key).eqNullSafe(F.col(right + key)) for key in keys), F.lit(True))
 
 
-def _estimate(rows: DataFrame) -> DataFrame:
-    """Centre and inverse covariance of each group of ``rows``."""
+def _by_group(rows: DataFrame, keys: list[str], prefix: str, *values: Column) -> DataFrame:
+    """``values`` and size of each group, under prefixed names of both keys."""
+    names = [F.col(key).alias(prefix + key) for key in keys]
+    missing = {prefix + key: F.lit(None).cast("string") for key in LEVELS[-1] if key not in keys}
+    return rows.groupBy(*names).agg(F.count(F.lit(1)).alias("size"), *values).withColumns(missing)
+
+
+def _estimate(rows: DataFrame, keys: list[str], wider: DataFrame | None, wider_keys: list[str]) -> DataFrame:
+    """Centre, covariance and its inverse for each group of ``rows``."""
     names = list(FLOORS)
-    pairs = [(a, b) for a in range(len(names)) for b in range(a, len(names))]
-    moments = rows.groupBy("lang", "source").agg(
-        *(F.avg(name).alias(f"m_{k}") for k, name in enumerate(names)),
-        *(F.covar_pop(names[a], names[b]).alias(f"c_{a}_{b}") for a, b in pairs))
-    schema = "g_lang string, g_source string, " + ", ".join(f"m_{k} double" for k in range(len(names))) + ", inverse array<double>"
-    return moments.mapInArrow(_with_inverse, schema)
+    moments = _by_group(rows, keys, "g_", F.array(*map(F.avg, names)).alias("mean"),
+                        F.array(*(F.covar_pop(min(a, b), max(a, b)) for a in names for b in names)).alias("cov"))
+    if wider is None:
+        none = F.lit(None).cast("array<double>")
+        moments = moments.withColumns({"p_mean": none, "p_cov": none, "p_scale": F.lit(None).cast("double")})
+    else:
+        moments = moments.join(F.broadcast(wider.select(
+            F.col("g_lang").alias("p_lang"), F.col("g_source").alias("p_source"), F.col("mean").alias("p_mean"), F.col("cov").alias("p_cov"),
+            F.col("scale").alias("p_scale"))), _same(wider_keys, "g_", "p_"))
+    return moments.mapInArrow(
+        _shrink, "g_lang string, g_source string, mean array<double>, cov array<double>, inverse array<double>, p_scale double")
 
 
 def _distance() -> Column:
-    names = list(FLOORS)
-    gap = [F.col(name) - F.col(f"m_{k}") for k, name in enumerate(names)]
+    count = len(FLOORS)
+    gap = [F.col(name) - F.col("mean")[k] for k, name in enumerate(FLOORS)]
     total = F.lit(0.0)
-    for a in range(len(names)):
-        for b in range(len(names)):
-            total = total + gap[a] * gap[b] * F.col("inverse")[a * len(names) + b]
+    for a in range(count):
+        for b in range(count):
+            total = total + gap[a] * gap[b] * F.col("inverse")[a * count + b]
     return total
 
 
-def _measured_from(rows: DataFrame, groups: DataFrame) -> DataFrame:
+def _measured_from(rows: DataFrame, groups: DataFrame, keys: list[str]) -> DataFrame:
     """``rows`` with their squared distance from the centre of their group."""
-    return rows.join(groups, F.col("lang").eqNullSafe(F.col("g_lang")) & F.col("source").eqNullSafe(F.col("g_source")), "left").withColumn(
-        "distance", _distance()).drop("g_lang", "g_source", "inverse", *(f"m_{k}" for k in range(len(FLOORS))))
+    return rows.join(groups, _same(keys, "", "g_"), "left").withColumn("distance", _distance()).drop(
+        "g_lang", "g_source", "mean", "cov", "inverse", "p_scale")
+
+
+def _fit_peers(usable: DataFrame, work: Workspace) -> DataFrame:
+    """Estimate of each language and source, with the ``scale`` of its distances."""
+    wider, wider_keys = None, []
+    for keys in LEVELS:
+        near = usable
+        for _ in range(STEPS):
+            groups = work.save("groups", _estimate(near, keys, wider, wider_keys))
+            ranked = _measured_from(usable, groups, keys)
+            limits = work.save("limits", _by_group(
+                ranked, keys, "l_", F.percentile_approx("distance", F.lit(KEPT_SHARE), 1000).alias("limit"),
+                F.percentile_approx("distance", F.lit(0.5), 1000).alias("middle")))
+            near = ranked.join(limits, _same(keys, "", "l_")).filter("distance <= limit")
+        own = F.greatest(F.col("middle") / CHI_MEDIAN, F.lit(1.0))
+        scale = F.coalesce((F.col("size") * own + PRIOR_TEXTS * F.col("p_scale")) / (F.col("size") + PRIOR_TEXTS), own)
+        wider = work.save(f"peers{len(keys)}", groups.join(limits, _same(keys, "g_", "l_")).select(
+            "g_lang", "g_source", "mean", "cov", "inverse", scale.alias("scale")))
+        wider_keys = keys
+    return wider
 
 
 def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -142,8 +194,7 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     rules), ``kept`` and ``distance``.
 
     A NULL, empty or wordless text has no words and fails. NULL languages and
-    sources form groups of their own. Groups with fewer than MIN_GROUP texts
-    are too small for an estimate; only the fixed rules apply to them.
+    sources form groups of their own.
     """
     work = Workspace(docs.sparkSession, "quality")
     counted = docs.select(F.col(id_col).cast("long").alias("id"), F.col(lang_col).cast("string").alias("lang"),
@@ -155,21 +206,10 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         "word_length": F.col("word_chars") / words, "symbol_share": F.sqrt(F.col("n_symbols") / characters),
         "line_repeats": F.sqrt(F.col("n_dup_lines") / F.sqrt(words)), "word_repeats": F.sqrt(F.col("n_repeat_words") / words)}))
     usable = table.filter("not base_failed")
-    near = usable
-    for _ in range(STEPS):
-        groups = work.save("groups", _estimate(near))
-        ranked = _measured_from(usable, groups)
-        limits = work.save("limits", ranked.groupBy(F.col("lang").alias("l_lang"), F.col("source").alias("l_source")).agg(
-            F.percentile_approx("distance", F.lit(KEPT_SHARE), 1000).alias("limit"), F.percentile_approx("distance", F.lit(0.5), 1000).alias("middle"),
-            F.count(F.lit(1)).alias("size")))
-        joined = ranked.join(limits, F.col("lang").eqNullSafe(F.col("l_lang")) & F.col("source").eqNullSafe(F.col("l_source")))
-        near = joined.filter("distance <= limit")
-    scale = F.greatest(F.col("middle") / CHI_MEDIAN, F.lit(1.0))
-    judged = _measured_from(table, groups).join(
-        limits, F.col("lang").eqNullSafe(F.col("l_lang")) & F.col("source").eqNullSafe(F.col("l_source")), "left")
-    outlier = F.coalesce((F.col("distance") / scale > CHI_LIMIT) & (F.col("size") >= MIN_GROUP), F.lit(False))
-    return judged.select(F.col("id").alias(id_col), *_COUNTS, "base_failed", (~F.col("base_failed") & ~outlier).alias("kept"),
-                         (F.col("distance") / scale).alias("distance"))
+    peers = _fit_peers(usable, work)
+    judged = table.join(peers, _same(LEVELS[-1], "", "g_"), "left").withColumn("distance", _distance() / F.col("scale"))
+    outlier = F.coalesce(F.col("distance") > CHI_LIMIT, F.lit(False))
+    return judged.select(F.col("id").alias(id_col), *_COUNTS, "base_failed", (~F.col("base_failed") & ~outlier).alias("kept"), "distance")
 
 
 def run(spark: SparkSession, root: str) -> DataFrame:
