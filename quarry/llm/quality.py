@@ -29,9 +29,13 @@ MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 SYMBOLS = b"#*$%&|<>"
 
-# Statistics of the robust distance, each with the least standard deviation
-# that a group is given, so that uniform groups don't reject small differences.
-FLOORS = {"word_length": 0.5, "symbol_share": 0.05, "line_repeats": 0.15, "word_repeats": 0.15}
+# A group is given at least this share of each statistic's standard deviation
+# over all texts, so that uniform groups don't reject small differences; and at
+# least the value below, for texts that are all alike. Repeated words are at most
+# sqrt(0.5) after the fixed rules, so a third of their deviation (0.118 at most)
+# still lets them reject a text alone.
+FLOOR_SHARE = 1 / 3
+FLOORS = {"word_length": 0.5, "symbol_share": 0.05, "line_repeats": 0.15, "word_repeats": 0.1}
 KEPT_SHARE = 0.75
 STEPS = 3
 
@@ -107,8 +111,8 @@ def _shrink(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     peers, and invert the covariance after raising its variances to the floor."""
     count = len(FLOORS)
     for batch in batches:
-        means, covs, inverses = [], [], []
-        for row in batch.select(["size", "mean", "cov", "p_mean", "p_cov"]).to_pylist():
+        means, covs, inverses, floors = [], [], [], []
+        for row in batch.select(["size", "mean", "cov", "p_mean", "p_cov", "p_floor"]).to_pylist():
             mean, cov = np.zeros(count), np.zeros((count, count))
             if row["size"]:
                 mean, cov = np.array(row["mean"]), np.array(row["cov"]).reshape(count, count)
@@ -117,12 +121,14 @@ def _shrink(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 gap = mean - row["p_mean"]
                 mean = own * mean + (1 - own) * np.array(row["p_mean"])
                 cov = own * cov + (1 - own) * np.array(row["p_cov"]).reshape(count, count) + own * (1 - own) * np.outer(gap, gap)
+            floor = row["p_floor"] or np.maximum(list(FLOORS.values()), FLOOR_SHARE * np.sqrt(np.maximum(np.diag(cov), 0))).tolist()
+            floors.append(floor)
             means.append(mean.tolist())
             covs.append(cov.ravel().tolist())
-            inverses.append(np.linalg.inv(cov + np.diag(np.square(list(FLOORS.values())))).ravel().tolist())
+            inverses.append(np.linalg.inv(cov + np.diag(np.square(floor))).ravel().tolist())
         yield pa.RecordBatch.from_arrays(
-            [batch.column("g_lang"), batch.column("g_source"), *(pa.array(v, pa.list_(pa.float64())) for v in (means, covs, inverses)), batch.column("p_scale")],
-            ["g_lang", "g_source", "mean", "cov", "inverse", "p_scale"])
+            [batch.column("g_lang"), batch.column("g_source"), *(pa.array(v, pa.list_(pa.float64())) for v in (means, covs, inverses, floors)), batch.column("p_scale")],
+            ["g_lang", "g_source", "mean", "cov", "inverse", "floor", "p_scale"])
 
 
 def _same(keys: list[str], left: str, right: str) -> Column:
@@ -143,13 +149,13 @@ def _estimate(rows: DataFrame, keys: list[str], wider: DataFrame | None, wider_k
                         F.array(*(F.covar_pop(min(a, b), max(a, b)) for a in names for b in names)).alias("cov"))
     if wider is None:
         none = F.lit(None).cast("array<double>")
-        moments = moments.withColumns({"p_mean": none, "p_cov": none, "p_scale": F.lit(None).cast("double")})
+        moments = moments.withColumns({"p_mean": none, "p_cov": none, "p_floor": none, "p_scale": F.lit(None).cast("double")})
     else:
         moments = moments.join(F.broadcast(wider.select(
             F.col("g_lang").alias("p_lang"), F.col("g_source").alias("p_source"), F.col("mean").alias("p_mean"), F.col("cov").alias("p_cov"),
-            F.col("scale").alias("p_scale"))), _same(wider_keys, "g_", "p_"))
+            F.col("floor").alias("p_floor"), F.col("scale").alias("p_scale"))), _same(wider_keys, "g_", "p_"))
     return moments.mapInArrow(
-        _shrink, "g_lang string, g_source string, mean array<double>, cov array<double>, inverse array<double>, p_scale double")
+        _shrink, "g_lang string, g_source string, mean array<double>, cov array<double>, inverse array<double>, floor array<double>, p_scale double")
 
 
 def _distance() -> Column:
@@ -165,7 +171,7 @@ def _distance() -> Column:
 def _measured_from(rows: DataFrame, groups: DataFrame, keys: list[str]) -> DataFrame:
     """``rows`` with their squared distance from the centre of their group."""
     return rows.join(groups, _same(keys, "", "g_"), "left").withColumn("distance", _distance()).drop(
-        "g_lang", "g_source", "mean", "cov", "inverse", "p_scale")
+        "g_lang", "g_source", "mean", "cov", "inverse", "floor", "p_scale")
 
 
 def _fit_peers(usable: DataFrame, work: Workspace) -> DataFrame:
@@ -183,7 +189,7 @@ def _fit_peers(usable: DataFrame, work: Workspace) -> DataFrame:
         own = F.greatest(F.col("middle") / CHI_MEDIAN, F.lit(1.0))
         scale = F.coalesce((F.col("size") * own + PRIOR_TEXTS * F.col("p_scale")) / (F.col("size") + PRIOR_TEXTS), own)
         wider = work.save(f"peers{len(keys)}", groups.join(limits, _same(keys, "g_", "l_")).select(
-            "g_lang", "g_source", "mean", "cov", "inverse", scale.alias("scale")))
+            "g_lang", "g_source", "mean", "cov", "inverse", "floor", scale.alias("scale")))
         wider_keys = keys
     return wider
 
