@@ -1003,39 +1003,25 @@ def run_star_aggregate(spark: SparkSession, root: str) -> DataFrame:
     return star_aggregate(t.store_sales, t.date_dim, t.item, t.store)
 
 
-def pruned_store_reports(store_sales: DataFrame, store_returns: DataFrame, item: DataFrame, store: DataFrame,
-                         date_dim: DataFrame, first_key: int, last_key: int) -> DataFrame:
-    """Store reports run over sales pre-filtered to a sale-day key range, so
-    a day-partitioned fact is pruned to the partitions in range before any
-    join. One row per report: its name, row count and fingerprint."""
+def run_preset_pruned(spark: SparkSession, root: str) -> DataFrame:
+    """All store reports, one row each: name, row count and fingerprint. Every
+    report limits the sale-day key to its own window, so a day-partitioned fact
+    is pruned before any join."""
     from quarry.operators.fingerprint import fingerprint
-    ss = store_sales.filter(F.col("ss_sold_date_sk").between(first_key, last_key))
+    from quarry.plans import channels
     reports = {
-        "q3": brand_sales_for_maker(ss, item, date_dim),
-        "q42": category_sales_for_manager(ss, item, date_dim),
-        "q43": weekday_store_sales(ss, store, date_dim),
-        "q52": brand_sales_for_manager_by_year(ss, item, date_dim),
-        "q55": brand_sales_for_manager(ss, item, date_dim),
-        "q65": low_revenue_items(ss, store, item, date_dim),
-        "q89": class_store_monthly_outliers(ss, item, store, date_dim),
-        "q98": store_class_share(ss, item, date_dim),
-        "ss_max": store_sales_load_report(ss),
+        "q3": run_q3, "q34": channels.run_large_tickets, "q42": run_q42, "q43": run_q43, "q52": run_q52, "q53": run_q53,
+        "q55": run_q55, "q59": run_q59, "q63": run_q63, "q65": run_q65, "q73": channels.run_small_tickets,
+        "q79": channels.run_monday_tickets, "q89": run_q89, "q98": run_q98, "ss_max": run_ss_max,
     }
-    parts = [fingerprint(df).select(F.lit(name).alias("report"), "row_count", "fingerprint")
-             for name, df in reports.items()]
+    parts = [fingerprint(run(spark, root)).select(F.lit(name).alias("report"), "row_count", "fingerprint")
+             for name, run in reports.items()]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
 
 
-def run_preset_pruned(spark: SparkSession, root: str) -> DataFrame:
-    from quarry.functions.dates import julian_day
-    t = Tables(spark, root)
-    return pruned_store_reports(t.store_sales, t.store_returns, t.item, t.store, t.date_dim,
-                                julian_day("1999-01-01"), julian_day("2000-12-31"))
-
-
 # Quantity bands of q28 with their list-price, coupon and wholesale-cost
 # windows (each window is [start, start + width]): values of the benchmark.
 Q28_BANDS = [

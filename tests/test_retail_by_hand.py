@@ -69,3 +69,8 @@ def test_price_bands(spark):
                                   "ss_quantity int, ss_list_price decimal(7,2), ss_coupon_amt decimal(7,2), ss_wholesale_cost decimal(7,2)")
     bands = [((0, 5), 500, 90000, 50), ((6, 10), 90, 2323, 31)]
     assert rows_of(retail.price_band_statistics(lines, bands)) == [(Decimal("16.666667"), 3, 2, None, 0, 0)]
+
+
+def test_all_store_reports_cover_their_own_days(spark, sf01):
+    rows = {r.report: r.row_count for r in retail.run_preset_pruned(spark, sf01).collect()}
+    assert len(rows) == 15 and rows["q65"] == retail.run_q65(spark, sf01).count() > 0
