@@ -28,7 +28,8 @@ LARGE_BRANCH = 1_000_000
 # Conversation ids are joined to text in ranges of 2 ** ID_BITS ids.
 ID_BITS = 14
 
-TOTALS = "n_children long, n_leaves long, saved_tokens long"
+SUMMED = """x long, y long, parent_x long, parent_y long, conv_id long, depth long, parent_conv_id long, n_convs long,
+            n_children long, n_leaves long, saved_tokens long"""
 
 
 class SlotTable:
@@ -76,7 +77,7 @@ class SlotTable:
 def _sum_branches(nodes: pa.Table) -> pa.Table:
     """Totals of each node over its subtree, and its parent's conversation if
     the parent is among ``nodes``. Totals that nodes bring along are included."""
-    column = {name: nodes[name].to_numpy() for name in nodes.column_names if name not in ("ends", "shard")}
+    column = {name: nodes[name].to_numpy() for name in nodes.column_names if name != "shard"}
     table = SlotTable(np.stack([column["x"], column["y"]], axis=1).view(np.uint64))
     above = np.stack([column["parent_x"], column["parent_y"]], axis=1).view(np.uint64)
     slot, size = table.slots, len(nodes)
@@ -100,9 +101,6 @@ def _sum_branches(nodes: pa.Table) -> pa.Table:
                      "saved_tokens": saved[slot]})
 
 
-SUMMED = ("x long, y long, parent_x long, parent_y long, conv_id long, depth long, parent_conv_id long, n_convs long, " + TOTALS)
-
-
 def _digest_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """SHA-256 of each node's ids from rows sorted by node and range of ids."""
     node, digest = None, None
@@ -213,10 +211,13 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None, large_
         *(F.lit(0).cast("long").alias(name) for name in ("x", "y", "depth", "parent_x", "parent_y", "chars")), "conv_id", "n_convs")
     if n_large:
         top = top.unionByName(large.select(*top.columns))
-    carried = summed.filter("parent_conv_id is null").groupBy(F.col("parent_x").alias("x"), F.col("parent_y").alias("y")).agg(
-        F.count("*").alias("n_children"), F.sum("n_leaves").alias("n_leaves"), F.sum("saved_tokens").alias("saved_tokens"))
-    crown = work.save("crown", top.join(carried, ["x", "y"], "left").fillna(0, ["n_children", "n_leaves", "saved_tokens"]).groupBy(
-        F.lit(0).alias("shard")).applyInArrow(_sum_branches, SUMMED))
+    carried = summed.filter("parent_conv_id is null").select(
+        F.col("parent_x").alias("x"), F.col("parent_y").alias("y"), F.lit(1).cast("long").alias("n_children"), "n_leaves", "saved_tokens")
+    known = [name for name in top.columns if name not in ("x", "y")]
+    crown = work.save("crown", top.unionByName(carried, allowMissingColumns=True).groupBy("x", "y").agg(
+        *(F.max(name).alias(name) for name in known),
+        *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("n_children", "n_leaves", "saved_tokens"))
+    ).groupBy(F.lit(0).alias("shard")).applyInArrow(_sum_branches, SUMMED))
 
     parents = crown.select(F.col("x").alias("parent_x"), F.col("y").alias("parent_y"), F.col("conv_id").alias("top_conv_id"))
     below = join_small(summed, parents, ["parent_x", "parent_y"], "left").withColumn(
