@@ -6,6 +6,10 @@ neighbouring tokens with the merge table and contracts the leftmost pair of
 minimum rank, until no pair of any piece can merge. Decoding joins token
 positions with the vocabulary and aggregates the bytes in order. DuckDB works
 inside the tasks, on one block of pieces at a time; Spark spreads the texts.
+
+Very long pieces are encoded in parts. A row of tokens is the encoding of its
+bytes exactly if each two neighbours are the encoding of theirs, so parts can be
+joined by looking at a few tokens around the cut.
 """
 
 from __future__ import annotations
@@ -13,8 +17,8 @@ from __future__ import annotations
 import base64
 import os
 import unicodedata
-import uuid
 from collections.abc import Iterator
+from contextlib import closing
 from functools import lru_cache
 
 import duckdb
@@ -32,7 +36,12 @@ BLOCK_STEPS = 64
 REMEMBERED = 200_000
 
 # Texts are split in runs of about this size.
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 20
+
+# Longer pieces are encoded in parts of this many bytes, and parts are joined by
+# encoding this many tokens on each side of a cut again.
+PART_BYTES = 256
+SEAM_TOKENS = 4
 
 # Kinds of characters, and the code points that are white space.
 SIGN, LETTER, NUMBER, SPACE = range(4)
@@ -111,20 +120,33 @@ def split_texts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return at[:-1][starts[:-1]]
 
 
+def merge_table(tokens: list[bytes]) -> pa.Table:
+    """Each pair of tokens that merges (the left one in the upper 32 bits), with
+    the rank of the merged token."""
+    ranks = {token: rank for rank, token in enumerate(tokens)}
+    merges = [(ranks[t[:k]] << 32 | ranks[t[k:]], rank) for t, rank in ranks.items()
+              for k in range(1, len(t)) if t[:k] in ranks and t[k:] in ranks]
+    pair, rank = np.array(merges, np.int64).reshape(-1, 2).T
+    return pa.table({"pair": pair, "rank": rank})
+
+
 class Codec:
-    """Encodes and decodes pieces of text with one vocabulary."""
+    """Encodes and decodes pieces of text with one vocabulary. It holds a
+    database in memory until it is closed."""
 
-    def __init__(self, tokens: list[bytes]):
+    def __init__(self, tokens: list[bytes], merges: pa.Table | None = None):
+        self.tokens = tokens
         self.ranks = {token: rank for rank, token in enumerate(tokens)}
         self.known: dict[bytes, tuple[bytes, bytes]] = {}
         self.byte_ids = np.array([self.ranks[bytes([b])] for b in range(256)], np.int32)
-        merges = [(self.ranks[t[:k]] << 32 | self.ranks[t[k:]], rank) for t, rank in self.ranks.items()
-                  for k in range(1, len(t)) if t[:k] in self.ranks and t[k:] in self.ranks]
         self.duck = duckdb.connect(config={"threads": 1, "memory_limit": "300MB", "temp_directory": ""})
-        pair, rank = np.array(merges, np.int64).reshape(-1, 2).T
-        self._table("merges", pa.table({"pair": pair, "rank": rank}))
+        self._table("merges", merges or merge_table(tokens))
         self._table("vocabulary", pa.table({"token": np.arange(len(tokens), dtype=np.int32), "bytes": pa.array([t.decode("latin-1") for t in tokens])}))
 
+    def close(self) -> None:
+        self.known.clear()
+        self.duck.close()
+
     def _table(self, name: str, rows: pa.Table) -> None:
         self.duck.register("rows", rows)
         self.duck.execute(f"create table {name} as select * from rows")
@@ -139,8 +161,58 @@ class Codec:
         return found
 
     def encode(self, pieces: list[bytes]) -> list[bytes]:
-        """Token ids of each piece, as little-endian 32-bit integers. A piece that
-        is a token itself needs no merge."""
+        """Token ids of each piece, as little-endian 32-bit integers."""
+        parts = [piece[at:at + PART_BYTES] for piece in pieces for at in range(0, max(len(piece), 1), PART_BYTES)]
+        coded = self._contract(parts)
+        if len(parts) == len(pieces):
+            return coded
+        after = iter(coded)
+        rows = [[next(after) for _ in range(0, max(len(piece), 1), PART_BYTES)] for piece in pieces]
+        long = [row for row in rows if len(row) > 1]
+        for row in long:
+            row[:] = [np.frombuffer(ids, "<i4").tolist() for ids in row]
+        remembered: dict[bytes, list[int]] = {}
+        while cuts := [(row, k) for row in long for k in range(0, len(row) - 1, 2)]:
+            self._join([(row[k], row[k + 1]) for row, k in cuts], remembered)
+            for row in long:
+                row[:] = row[::2]
+        for row in long:
+            row[0] = np.array(row[0], "<i4").tobytes()
+        return [row[0] for row in rows]
+
+    def _join(self, sides: list[tuple[list[int], list[int]]], remembered: dict[bytes, list[int]]) -> None:
+        """Append each right side to its left one. The tokens around the cut are
+        encoded again, with more of the left side until its rest stays as it was,
+        and then with more of the right side until the remaining tokens fit."""
+        def spelled(ids: list[int]) -> bytes:
+            return b"".join([self.tokens[k] for k in ids])
+
+        def coded(texts: list[bytes]) -> list[list[int]]:
+            new = list({text for text in texts if text not in remembered})
+            remembered.update((text, np.frombuffer(ids, "<i4").tolist()) for text, ids in zip(new, self._contract(new), strict=True))
+            return [remembered[text] for text in texts]
+
+        open_cuts = [(left, right, 0, SEAM_TOKENS) for left, right in sides]
+        while open_cuts:
+            middles = coded([spelled(left[-back:] + right[at:at + SEAM_TOKENS]) for left, right, at, back in open_cuts])
+            seams = []
+            for (left, right, at, back), middle in zip(open_cuts, middles, strict=True):
+                seams += [left[-back - 1:-back] + middle[:1], middle[-1:] + right[at + SEAM_TOKENS:at + SEAM_TOKENS + 1]]
+            fits = [len(seam) < 2 or seam == again for seam, again in zip(seams, coded([spelled(seam) for seam in seams]), strict=True)]
+            left_open = []
+            for (left, right, at, back), middle, before, after in zip(open_cuts, middles, fits[::2], fits[1::2], strict=True):
+                if not before:
+                    left_open.append((left, right, at, 2 * back))
+                    continue
+                left[-back:] = middle
+                if after:
+                    left += right[at + SEAM_TOKENS:]
+                else:
+                    left_open.append((left, right, at + SEAM_TOKENS, SEAM_TOKENS))
+            open_cuts = left_open
+
+    def _contract(self, pieces: list[bytes]) -> list[bytes]:
+        """Encode pieces as a whole. One that is a token itself needs no merge."""
         out = [b""] * len(pieces)
         left = []
         for k, piece in enumerate(pieces):
@@ -199,37 +271,18 @@ def _strung(parts: list[bytes], order: np.ndarray, cuts: np.ndarray) -> pa.Array
     return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(ends[cuts]), pa.py_buffer(row)]).cast(pa.binary())
 
 
-_codecs: dict[str, Codec] = {}
-
-
-def _codec(tokens) -> Codec:
-    """The codec of a broadcast vocabulary, built once in each Python process."""
-    if tokens.id not in _codecs:
-        _codecs.clear()
-        _codecs[tokens.id] = Codec(tokens.value)
-    return _codecs[tokens.id]
-
-
-class _Vocabulary:
-    """A broadcast vocabulary with an identity that survives pickling."""
-
-    def __init__(self, spark: SparkSession, tokens: list[bytes]):
-        self.sent = spark.sparkContext.broadcast(tokens)
-        self.id = uuid.uuid4().hex
-
-    @property
-    def value(self) -> list[bytes]:
-        return self.sent.value
-
-
 def encode_decode(docs: DataFrame, tokens: list[bytes], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: id, ``token_ids`` (little-endian unsigned 32-bit
     integers) and ``decoded`` (the bytes that these tokens stand for). A NULL
     or empty text has no tokens."""
-    vocabulary = _Vocabulary(docs.sparkSession, tokens)
+    vocabulary = docs.sparkSession.sparkContext.broadcast((tokens, merge_table(tokens)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(vocabulary)
+        # Closed with the task, so that later stages find the memory free.
+        with closing(Codec(*vocabulary.value)) as codec:
+            yield from encode_batches(codec, batches)
+
+    def encode_batches(codec: Codec, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, data, offsets in text_chunks(batch.column(1), CHUNK_BYTES):
                 starts = split_texts(data, offsets)

@@ -2,7 +2,8 @@
 
 A benchmark question that was copied with other numbers, names or units is
 still a leak. Texts are therefore compared as templates: each number, unit and
-name becomes a placeholder of its type. Windows of template words are hashed
+name becomes a placeholder of its type. Any word with a capital counts as a
+name, since a name can also open a sentence. Windows of template words are hashed
 and joined with the benchmark's. A document that shares most windows of an item
 is then checked for slot consistency: one value of the item must always have
 been replaced by the same value in the document. Chance matches of templates
@@ -41,7 +42,8 @@ _RANGES = np.arange(256)
 _DIGIT = (_RANGES >= 48) & (_RANGES <= 57)
 _LETTER = ((_RANGES | 32) >= 97) & ((_RANGES | 32) <= 122) | (_RANGES >= 128)
 _NUMERIC = _DIGIT | np.isin(_RANGES, list(b".,:/%-"))
-_STOP = np.isin(_RANGES, list(b".!?:;|\""))
+# Upper-case letters among the characters of one or two bytes.
+_UPPER = np.array([chr(code).isupper() for code in range(0x800)])
 
 
 def _unit_hashes() -> np.ndarray:
@@ -67,15 +69,11 @@ def template_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, n
     unit = np.isin(original, _unit_hashes())
     unit[1:] &= number[:-1]
     unit[:1] = False
-    following = data[np.minimum(begins + 1, len(data) - 1)]
-    capital = (data[begins] >= 65) & (data[begins] <= 90) | (data[begins] == 0xC3) & (following >= 0x80) & (following <= 0x9E)
-    first = np.searchsorted(starts, offsets)
-    opening = np.ones(len(starts) + 1, bool)
-    opening[1:-1] = _STOP[data[words.ends[real][:-1] - 1]] | (data[starts[1:] - 1] == 10)
-    opening[first] = True
-    name = capital & ~opening[:-1]
+    lead, following = data[begins].astype(np.int64), data[np.minimum(begins + 1, len(data) - 1)]
+    wide = (lead >= 0xC2) & (lead < 0xE0)
+    name = _UPPER[np.where(wide, (lead & 0x1F) << 6 | following & 0x3F, np.where(lead < 0x80, lead, 0))]
     value = np.select([number, unit, name], [_NUMBER, _UNIT, _NAME], original)
-    return value, original, number | unit | name, first
+    return value, original, number | unit | name, np.searchsorted(starts, offsets)
 
 
 def _windows(texts: pa.Array, size: int) -> Iterator[tuple[np.ndarray, ...]]:

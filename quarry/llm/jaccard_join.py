@@ -43,13 +43,22 @@ MIN_PERCENT = 75
 
 # A shingle is frequent if this many documents of one block of BLOCK_SHINGLES
 # hold it. That bounds the list of frequent shingles, whatever the table's size.
-BLOCK_SHINGLES = 4_000_000
+BLOCK_SHINGLES = 2_000_000
 BLOCK_DOCUMENTS = 4
 FREQUENT_LIMIT = 1 << 20
 
 # Bits of a sketch for each shingle, rounded up to a power of two.
 SKETCH_BITS, MIN_SKETCH_BITS = 4, 1024
 
+# Documents whose shingles a task holds at once.
+SLICE = 1000
+
+
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for first in range(0, len(batch), SLICE):
+            yield batch.slice(first, SLICE)
+
 
 def _sets(texts: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray]]:
     """(row in the batch, sorted distinct shingles) of every text."""
@@ -120,7 +129,7 @@ def _windows(size: int, percent: int, frequent):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingle_ids, ranks = frequent.value
         seen: set[int] = set()
-        for batch in batches:
+        for batch in _slices(batches):
             pivots, nodes, sizes, places = [], [], [], []
             for _, shingles in _sets(batch.column(0), size):
                 n = len(shingles)
@@ -149,7 +158,7 @@ def _windows(size: int, percent: int, frequent):
 
 def _packed_sets(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             packed = [shingles.tobytes() for _, shingles in _sets(batch.column(1), size)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.binary())], ["node", "shingles"])
     return run

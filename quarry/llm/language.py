@@ -53,7 +53,7 @@ class LanguageModel:
 def sequence_counts(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """(first row, counts by row and bucket, letters by row) for runs of texts.
     Letter case, digits and punctuation don't matter."""
-    for first, data, offsets in text_chunks(texts, 1 << 18):
+    for first, data, offsets in text_chunks(texts, 1 << 18, 500):
         n = len(offsets) - 1
         code = _FOLDED[data]
         if len(code):
@@ -79,10 +79,10 @@ def vectors_of(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
     return _unit(np.log1p(counts) * idf)
 
 
-def fit(texts: list[str], languages: list[str], clusters: int = CLUSTERS) -> LanguageModel:
-    """Fit centroids on labelled texts. A language with few examples gets fewer
-    centroids."""
-    counts = np.concatenate([c for _, c, _ in sequence_counts(pa.array(texts, pa.string()))])
+def fit(counts: np.ndarray, languages: list[str], clusters: int = CLUSTERS) -> LanguageModel:
+    """Fit centroids on the sequence counts of labelled texts, a row for each. A
+    language with few examples gets fewer centroids. Without examples the model
+    has none and rejects every text."""
     idf = (np.log((1 + len(counts)) / (1 + (counts > 0).sum(0))) + 0.1).astype(np.float32)
     vectors, names = vectors_of(counts, idf), np.array(languages, object)
     centroids, labels, lowest = [], [], []
@@ -105,16 +105,26 @@ def fit(texts: list[str], languages: list[str], clusters: int = CLUSTERS) -> Lan
     return LanguageModel(idf, np.array(centroids, np.float32).reshape(-1, BUCKETS), np.array(labels, object), np.array(lowest))
 
 
-def examples(docs: DataFrame, learn: Column, id_col: str, text_col: str, lang_col: str, count: int = EXAMPLES) -> tuple[list[str], list[str]]:
-    """At most ``count`` labelled texts of each language, picked by a hash of
-    the id among the rows where ``learn`` holds."""
-    usable = docs.filter(learn & F.col(lang_col).isNotNull() & F.col(text_col).isNotNull() & F.col(id_col).isNotNull())
-    turn = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id"))
-    chosen = usable.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang")).withColumn("turn", turn).filter(
-        F.col("turn") <= count).select("id").distinct()
-    rows = usable.join(F.broadcast(chosen), usable[id_col] == chosen["id"], "left_semi").select(
-        F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).toPandas().sort_values(["lang", "text"])
-    return rows["text"].tolist(), rows["lang"].tolist()
+def _example_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for first, counts, _ in sequence_counts(batch.column(2)):
+            yield pa.RecordBatch.from_arrays([*(batch.column(k).slice(first, len(counts)) for k in (0, 1)),
+                                              pa.array([row.tobytes() for row in counts], pa.binary())], ["id", "lang", "counts"])
+
+
+def examples(docs: DataFrame, learn: Column, id_col: str, text_col: str, lang_col: str, count: int = EXAMPLES) -> tuple[np.ndarray, list[str]]:
+    """Sequence counts and languages of at most ``count`` labelled texts of each
+    language, picked by a hash of the id among the rows where ``learn`` holds. Of
+    rows that repeat an id, one counts. A common language is first thinned out in
+    many groups, so no task reads all of it."""
+    usable = docs.filter(learn & F.col(lang_col).isNotNull() & F.col(text_col).isNotNull() & F.col(id_col).isNotNull()).select(
+        F.col(id_col).cast("long").alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
+    chosen = usable.select("id", "lang").distinct().withColumn("turn", F.xxhash64("id"))
+    for groups in (["lang", F.pmod("turn", F.lit(64))], ["lang"]):
+        chosen = chosen.withColumn("place", F.row_number().over(Window.partitionBy(*groups).orderBy("turn", "id"))).filter(F.col("place") <= count)
+    rows = usable.join(F.broadcast(chosen.select("id", "lang")), ["id", "lang"], "left_semi").mapInArrow(
+        _example_counts, "id long, lang string, counts binary").groupBy("id", "lang").agg(F.max("counts").alias("counts")).orderBy("lang", "id").collect()
+    return np.frombuffer(b"".join(row.counts for row in rows), np.float32).reshape(-1, BUCKETS), [row.lang for row in rows]
 
 
 def _predict(model: LanguageModel):

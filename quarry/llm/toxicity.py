@@ -13,7 +13,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +25,6 @@ from quarry.sources.tables import read_table
 
 # The lexicon and the regression are fitted on at most this many labelled texts.
 EXAMPLES = 20_000
-LEXICON_SIZE = 400
 
 # Terms shorter than this must match exactly: one edit turns them into other words.
 FUZZY_LETTERS = 5
@@ -70,7 +69,7 @@ def build_automaton(terms: list[str]) -> Automaton:
             node = children[node][letter]
         ends[node] = number
     alphabet = sorted({letter for term in terms for letter in term})
-    symbols = np.zeros(65536, np.uint8)
+    symbols = np.zeros(65536, np.int32)
     code = {letter: k for k, letter in enumerate(alphabet, 2)}
     for point in range(65536):
         letter = chr(point)
@@ -114,7 +113,7 @@ def find_terms(automaton: Automaton, text: str, cuts: np.ndarray | None = None)
     """(starts, ends, states, starts of all words) of the words that match. No
     word goes over one of the ``cuts``, where documents meet."""
     points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
-    symbols = np.concatenate((automaton.symbols[np.minimum(points, 65535)], [np.uint8(0)]))
+    symbols = np.concatenate((automaton.symbols[np.minimum(points, 65535)], [0]))
     solid = np.concatenate(([False], symbols > 0))
     begins, stops = solid[1:] & ~solid[:-1], solid[:-1] & ~solid[1:]
     if cuts is not None:
@@ -174,7 +173,8 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def fit(examples: DataFrame) -> ToxicityModel:
-    """Fit the lexicon and the regression on ``examples`` (text, toxic 0 or 1)."""
+    """Fit the lexicon and the regression on ``examples`` (text, toxic 0 or 1).
+    Without examples no text is toxic."""
     totals = {int(r["toxic"]): r["count"] for r in examples.groupBy("toxic").count().collect()}
     toxic, clean = totals.get(1, 0), totals.get(0, 0)
     ratio = F.log((F.col("toxic") + 0.5) / (toxic + 1)) - F.log((F.col("clean") + 0.5) / (clean + 1))
@@ -182,7 +182,7 @@ def fit(examples: DataFrame) -> ToxicityModel:
     words = examples.select("text", F.col("toxic").cast("int")).mapInArrow(_count_words, "word string, toxic long, clean long").groupBy("word").agg(
         F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     lexicon = words.filter("toxic >= 3").withColumns({"weight": ratio, "sure": ratio - doubt}).filter("sure > 0.7").orderBy(
-        F.desc("sure"), "word").limit(LEXICON_SIZE).toPandas()
+        F.desc("sure"), "word").toPandas()
     model = ToxicityModel(build_automaton(lexicon["word"].tolist()), lexicon["weight"].to_numpy(float))
     sent = examples.sparkSession.sparkContext.broadcast(model)
 
@@ -193,6 +193,8 @@ def fit(examples: DataFrame) -> ToxicityModel:
                                                  ["f0", "f1", "f2", "f3", "f4", "toxic"])
     table = examples.select("text", F.col("toxic").cast("int").alias("toxic")).mapInArrow(
         rows, "f0 double, f1 double, f2 double, f3 double, f4 double, toxic int").toPandas()
+    if table.empty:
+        return replace(model, coefficients=np.array([-30.0, 0, 0, 0, 0]))
     model.coefficients = _logistic(table.iloc[:, :5].to_numpy(), table["toxic"].to_numpy(float))
     return model
 

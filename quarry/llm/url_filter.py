@@ -25,7 +25,11 @@ from quarry.sources.tables import read_table
 RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
 
 DAMPING = 0.85
-ROUNDS = 10
+
+# Ranks have settled when a round changes less than this part of all rank. So
+# many rounds run before a result is written and compared.
+TOLERANCE = 1e-3
+ROUNDS = 5
 
 # Share of distrust in a host's trust and distrust from which it is blocked.
 BLOCK_SHARE = 0.5
@@ -71,18 +75,25 @@ def host_edges(pages: DataFrame) -> DataFrame:
     return edges.filter("source <> target and source <> '' and target <> ''").groupBy("source", "target").agg(F.sum("weight").alias("weight"))
 
 
-def spread(edges: DataFrame, seeds: DataFrame, work: Workspace, rounds: int = ROUNDS) -> DataFrame:
-    """Personalised PageRank of each kind: (kind, host, rank). ``edges`` are
+def spread(edges: DataFrame, seeds: DataFrame, work: Workspace, tolerance: float = TOLERANCE) -> DataFrame:
+    """Personalised PageRank of each kind: (kind, host, rank), repeated until it
+    settles. ``edges`` are
     (kind, source, target, weight), ``seeds`` (kind, host, weight). Ranks keep
     the scale of the seeds' weights, so those of two kinds can be compared."""
     out = edges.groupBy("kind", "source").agg(F.sum("weight").alias("total"))
     steps = work.save("steps", edges.join(out, ["kind", "source"]).select("kind", F.col("source").alias("host"), "target", (F.col("weight") / F.col("total")).alias("part")))
-    ranks = work.save("start", seeds.select("kind", "host", F.col("weight").alias("rank")))
-    again = ranks.select("kind", "host", ((1 - DAMPING) * F.col("rank")).alias("rank"))
-    for _ in range(rounds):
-        moved = ranks.join(steps, ["kind", "host"]).select("kind", F.col("target").alias("host"), (DAMPING * F.col("rank") * F.col("part")).alias("rank"))
-        ranks = work.save("ranks", moved.union(again).groupBy("kind", "host").agg(F.sum("rank").alias("rank")))
-    return ranks
+    seeded = work.save("start", seeds.select("kind", "host", F.col("weight").alias("rank")))
+    again = seeded.select("kind", "host", ((1 - DAMPING) * F.col("rank")).alias("rank"), F.lit(0.0).alias("before"))
+    ranks = seeded
+    while True:
+        for _ in range(ROUNDS):
+            moved = ranks.join(steps, ["kind", "host"]).select("kind", F.col("target").alias("host"), (DAMPING * F.col("rank") * F.col("part")).alias("rank"), F.lit(0.0).alias("before"))
+            held = ranks.select("kind", "host", F.lit(0.0), F.col("rank"))
+            ranks = moved.union(again).union(held).groupBy("kind", "host").agg(F.sum("rank").alias("rank"), F.sum("before").alias("before"))
+        ranks = work.save("ranks", ranks)
+        change, whole = ranks.agg(F.sum(F.abs(F.col("rank") - F.col("before"))), F.sum("rank")).first()
+        if not whole or change <= tolerance * whole:
+            return ranks.select("kind", "host", "rank")
 
 
 def filter_urls(pages: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:

@@ -62,11 +62,18 @@ def write_archives(pages: DataFrame, folder: str, work: Workspace, id_col: str =
 
 def _segments(spark: SparkSession, folder: str) -> DataFrame:
     """What stands between occurrences of the magic line, with its file and an
-    increasing number. The number is the same for every scan of a session."""
+    increasing number. Another scan may cut files at other places and so give
+    other numbers; offsets in the file stay the same."""
     text = spark.read.option("lineSep", MAGIC).text(folder)
     return text.select(F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("number"), "value")
 
 
+def _offset(length: Column) -> Column:
+    """Where the magic line before each segment starts in its file."""
+    before = Window.partitionBy("file").orderBy("number").rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.sum(length.cast("long") + len(MAGIC)).over(before), F.lit(0)) - len(MAGIC)
+
+
 def _parsed(rows: DataFrame) -> DataFrame:
     """Read the record that ``value`` starts with: ``declared`` is its length in
     bytes after the magic line, or NULL if ``value`` starts with no header."""
@@ -101,8 +108,7 @@ def read_archives(spark: SparkSession, folder: str, work: Workspace) -> DataFram
     scanned = _parsed(_segments(spark, folder))
     candidates = scanned.select("file", "number", F.octet_length("value").cast("long").alias("length"), "declared", *_RECORD)
     in_file = Window.partitionBy("file").orderBy("number")
-    before = in_file.rowsBetween(Window.unboundedPreceding, -1)
-    chained = candidates.withColumn("start", F.coalesce(F.sum(F.col("length") + len(MAGIC)).over(before), F.lit(0)) - len(MAGIC)).withColumn(
+    chained = candidates.withColumn("start", _offset(F.col("length"))).withColumn(
         "successor", F.col("start") + len(MAGIC) + F.col("declared")).withColumn(
         "breaks", F.when(F.lag("successor").over(in_file) == F.col("start"), 0).otherwise(1)).withColumn(
         "run", F.sum("breaks").over(in_file.rowsBetween(Window.unboundedPreceding, 0)))
@@ -114,7 +120,7 @@ def read_archives(spark: SparkSession, folder: str, work: Workspace) -> DataFram
     cut = work.save("cut", records.filter("declared <> length").select("file", "start", "successor"))
     if cut.isEmpty():
         return whole.select(*_RECORD)
-    return whole.select(*_RECORD).union(_assembled(spark, folder, chained, cut))
+    return whole.select(*_RECORD).union(_assembled(spark, folder, chained, cut, work))
 
 
 def _reachable(chained: DataFrame, work: Workspace) -> DataFrame:
@@ -134,12 +140,15 @@ def _reachable(chained: DataFrame, work: Workspace) -> DataFrame:
     return reached
 
 
-def _assembled(spark: SparkSession, folder: str, chained: DataFrame, cut: DataFrame) -> DataFrame:
-    """Records whose payload holds the magic line: join their segments again."""
-    parts = chained.select("file", "number", F.col("start").alias("at")).join(
-        cut, "file").filter("at >= start and at < successor").select("file", "number", "start")
-    joined = join_small(_segments(spark, folder), parts, ["file", "number"], "inner").groupBy("file", "start").agg(
-        F.array_sort(F.collect_list(F.struct("number", "value"))).alias("parts"))
+def _assembled(spark: SparkSession, folder: str, chained: DataFrame, cut: DataFrame, work: Workspace) -> DataFrame:
+    """Records whose payload holds the magic line: join their segments again.
+    Segments are found by their offsets, which are counted anew in this scan."""
+    parts = work.save("parts", chained.select("file", F.col("start").alias("at")).join(cut, "file").filter(
+        "at >= start and at < successor").select("file", "at", "start"))
+    placed = join_small(_segments(spark, folder), work.save("cut_files", cut.select("file").distinct()), ["file"], "left_semi").withColumn(
+        "at", _offset(F.octet_length("value")))
+    joined = join_small(placed, parts, ["file", "at"], "inner").groupBy("file", "start").agg(
+        F.array_sort(F.collect_list(F.struct("at", "value"))).alias("parts"))
     return _parsed(joined.select(F.array_join(F.col("parts.value"), MAGIC).alias("value"))).select(*_RECORD)
 
 
