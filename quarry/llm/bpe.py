@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.words import range_hashes, text_chunks
+from quarry.llm.words import frugal, range_hashes, text_chunks
 from quarry.sources.tables import read_table
 
 # Pieces per query, steps per query, and pieces that a task remembers.
@@ -295,7 +295,7 @@ def encode_decode(docs: DataFrame, tokens: list[bytes], id_col: str = "doc_id",
                     [batch.column(0).slice(first, len(offsets) - 1), _strung([ids for ids, _ in found], order, cuts),
                      _strung([text for _, text in found], order, cuts)], ["id", "token_ids", "decoded"])
     return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).mapInArrow(
-        run, "id long, token_ids binary, decoded binary").withColumnRenamed("id", id_col)
+        frugal(run), "id long, token_ids binary, decoded binary").withColumnRenamed("id", id_col)
 
 
 def default_ranks() -> str:

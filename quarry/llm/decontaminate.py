@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.words import find_words, lower_ascii, range_hashes, text_chunks, window_hashes
+from quarry.llm.words import find_words, frugal, lower_ascii, range_hashes, text_chunks, window_hashes
 from quarry.llm.workspace import Workspace, join_small
 from quarry.sources.tables import read_table
 
@@ -169,7 +169,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     spark = docs.sparkSession
     named = lambda table, key, text: table.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).filter(
         "id is not null and text is not null")
-    items = named(benchmark, item_col, item_text_col).mapInArrow(_find(size), _FOUND).dropDuplicates(["id", "place", "template"]).select(
+    items = named(benchmark, item_col, item_text_col).mapInArrow(frugal(_find(size)), _FOUND).dropDuplicates(["id", "place", "template"]).select(
         F.col("id").alias("item"), "template", F.col("place").alias("item_place"), F.col("slots").alias("item_slots"))
     templates = items.select("template").distinct()
     blocks = max(1, -(-templates.count() // BLOCK_WINDOWS))
@@ -178,7 +178,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
         part = templates.filter(F.pmod(F.xxhash64("template"), F.lit(blocks)) == block).toPandas()["template"]
         wanted = spark.sparkContext.broadcast(np.sort(part.to_numpy(np.int64).view(np.uint64)))
         if len(part):
-            hits = named(docs, id_col, text_col).mapInArrow(_find(size, wanted), _FOUND)
+            hits = named(docs, id_col, text_col).mapInArrow(frugal(_find(size, wanted)), _FOUND)
             found = hits if found is None else found.union(hits)
     if found is None:
         found = spark.createDataFrame([], _FOUND)
@@ -187,7 +187,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     sizes = items.groupBy("item").agg(F.countDistinct("item_place").alias("windows"))
     likely = pairs.join(sizes, "item").filter(F.size(F.array_distinct("hits.item_place")) / F.col("windows") >= min_share)
     return likely.select("id", "item", "windows", "hits").mapInArrow(
-        _align, "id long, item long, windows long, n long, n_changed long").withColumn("share", F.col("n") / F.col("windows")).filter(
+        frugal(_align), "id long, item long, windows long, n long, n_changed long").withColumn("share", F.col("n") / F.col("windows")).filter(
         F.col("share") >= min_share).select(F.col("id").alias(id_col), F.col("item").alias(item_col), "share", "n_changed")
 
 

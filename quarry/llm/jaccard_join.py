@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.components import connected_components
-from quarry.llm.words import find_words, lower_ascii, mix, shingle_sets, text_chunks
+from quarry.llm.words import find_words, frugal, lower_ascii, mix, shingle_sets, text_chunks
 from quarry.llm.workspace import Workspace, join_small
 from quarry.sources.tables import read_table
 
@@ -199,7 +199,7 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     spark = docs.sparkSession
     work = Workspace(spark, "jaccard")
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    profile = work.save("profile", docs.mapInArrow(_profile(size), "is_shingle boolean, id long, node long, n long, sketch binary"))
+    profile = work.save("profile", docs.mapInArrow(frugal(_profile(size)), "is_shingle boolean, id long, node long, n long, sketch binary"))
     members = profile.filter("not is_shingle")
     common = (profile.filter("is_shingle").groupBy("id").agg(F.sum("n").alias("n"))
               .orderBy(F.desc("n"), "id").limit(FREQUENT_LIMIT).toPandas())
@@ -207,7 +207,7 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     by_id = np.argsort(ranked)
     frequent = spark.sparkContext.broadcast((ranked[by_id], (by_id + 1).astype(np.int32)))
 
-    entered = docs.select("text").mapInArrow(_windows(size, percent, frequent), "pivot long, node long, n int, place int")
+    entered = docs.select("text").mapInArrow(frugal(_windows(size, percent, frequent)), "pivot long, node long, n int, place int")
     region = Window.partitionBy("pivot")
     regions = work.save("regions", entered.withColumns({"low": F.min("node").over(region), "high": F.max("node").over(region)})
                         .filter("low <> high").drop("low", "high").dropDuplicates(["pivot", "node"]))
@@ -219,7 +219,7 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         """(node, shingles) of the wanted nodes."""
         places = work.save("places", wanted.join(nodes.select("node", "id"), "node"))
         return join_small(docs, places, ["id"], "inner").select("node", "text").mapInArrow(
-            _packed_sets(size), "node long, shingles binary").dropDuplicates(["node"])
+            frugal(_packed_sets(size)), "node long, shingles binary").dropDuplicates(["node"])
     labels = _join_regions(regions, nodes, sets_of, percent, work)
 
     labelled = members.filter("n > 0").select("id", "node").join(labels, "node", "left").withColumn(
@@ -237,11 +237,11 @@ def _compare(pairs: DataFrame, nodes: DataFrame, sets_of: Callable[[DataFrame],
     was counted."""
     sides = [nodes.select(F.col("node").alias(side), F.col("n").alias(f"n_{side}"), F.col("sketch").alias(f"sketch_{side}")) for side in "ab"]
     bounded = work.save("bounded", pairs.join(sides[0], "a").join(sides[1], "b").select("a", "b", "n_a", "n_b", "sketch_a", "sketch_b").mapInArrow(
-        _bound_distance, "a long, b long, low double"))
+        frugal(_bound_distance), "a long, b long, low double"))
     near = bounded.filter(F.col("low") <= limit)
     sets = work.save("sets", sets_of(near.select(F.col("a").alias("node")).union(near.select("b")).distinct()))
     exact = near.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b").select("a", "b", "left", "right").mapInArrow(
-        _count_common, "a long, b long, common long, both long")
+        frugal(_count_common), "a long, b long, common long, both long")
     distance = 1 - F.col("common") / (F.col("both") - F.col("common"))
     return exact.select("a", "b", distance.alias("low"), distance.alias("high"), "common", "both").union(
         bounded.filter(F.col("low") > limit).select("a", "b", "low", F.lit(1.0), F.lit(0), F.lit(1)))

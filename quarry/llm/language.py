@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.words import text_chunks
+from quarry.llm.words import frugal, text_chunks
 from quarry.sources.tables import read_table
 
 UNKNOWN = "und"
@@ -123,7 +123,7 @@ def examples(docs: DataFrame, learn: Column, id_col: str, text_col: str, lang_co
     for groups in (["lang", F.pmod("turn", F.lit(64))], ["lang"]):
         chosen = chosen.withColumn("place", F.row_number().over(Window.partitionBy(*groups).orderBy("turn", "id"))).filter(F.col("place") <= count)
     rows = usable.join(F.broadcast(chosen.select("id", "lang")), ["id", "lang"], "left_semi").mapInArrow(
-        _example_counts, "id long, lang string, counts binary").groupBy("id", "lang").agg(F.max("counts").alias("counts")).orderBy("lang", "id").collect()
+        frugal(_example_counts), "id long, lang string, counts binary").groupBy("id", "lang").agg(F.max("counts").alias("counts")).orderBy("lang", "id").collect()
     return np.frombuffer(b"".join(row.counts for row in rows), np.float32).reshape(-1, BUCKETS), [row.lang for row in rows]
 
 
@@ -166,7 +166,7 @@ def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text
     letter gets the language ``und`` and is rejected."""
     sent = docs.sparkSession.sparkContext.broadcast(model)
     return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).mapInArrow(
-        _predict(sent), "id long, lang_pred string, score double, rejected boolean").withColumnRenamed("id", id_col)
+        frugal(_predict(sent)), "id long, lang_pred string, score double, rejected boolean").withColumnRenamed("id", id_col)
 
 
 def keep_known(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
@@ -179,7 +179,7 @@ def keep_known(docs: DataFrame, model: LanguageModel, text_col: str = "text") ->
             pair = pa.RecordBatch.from_arrays([batch.column(place)] * 2, ["id", "text"])
             for judged in _predict(sent)([pair]):
                 yield batch.filter(pc.invert(judged.column("rejected")))
-    return docs.mapInArrow(keep, docs.schema)
+    return docs.mapInArrow(frugal(keep), docs.schema)
 
 
 def held_out(id_col: str = "doc_id") -> Column:

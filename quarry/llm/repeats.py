@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.words import mix, range_hashes, text_chunks
+from quarry.llm.words import frugal, mix, range_hashes, text_chunks
 from quarry.llm.workspace import Workspace, join_small
 from quarry.sources.tables import read_table
 
@@ -150,7 +150,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         raise ValueError(f"length must be at least {4 * BLOCK}")
     work = Workspace(docs.sparkSession, "repeats")
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).withColumn("key", F.xxhash64("id", "text"))
-    blocks = work.save("blocks", docs.select("key", "text").mapInArrow(_emit_blocks(length), "key long, first int, last int, core long, extent long"))
+    blocks = work.save("blocks", docs.select("key", "text").mapInArrow(frugal(_emit_blocks(length)), "key long, first int, last int, core long, extent long"))
     twice = lambda table, column: table.groupBy(column).agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select(column)
     shared = work.save("shared", join_small(blocks, work.save("cores", twice(blocks, "core")), ["core"], "inner"))
     work.drop("blocks")
@@ -162,14 +162,14 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     refined = work.save("refined", edges.select("key", "first", "last").union(partners).groupBy("key").agg(
         F.collect_list(F.struct("first", "last")).alias("blocks")))
     strings = work.save("strings", join_small(docs.select("key", "text"), refined, ["key"], "inner").select("key", "text", "blocks").mapInArrow(
-        _emit_strings(length), "key long, start int, string long"))
+        frugal(_emit_strings(length)), "key long, start int, string long"))
     single = join_small(strings, work.save("repeated", twice(strings, "string")), ["string"], "left_semi")
     covered = whole.select("key", "first", "last").union(single.select("key", "start", "start"))
     spans = work.save("spans", covered.groupBy("key").agg(F.collect_set(F.struct("first", "last")).alias("spans")).mapInArrow(
-        _merge_spans(length), "key long, starts array<long>, ends array<long>"))
+        frugal(_merge_spans(length)), "key long, starts array<long>, ends array<long>"))
     work.drop("shared", "edges", "strings", "refined")
     return join_small(docs, spans, ["key"], "left").select("id", "text", "starts", "ends").mapInArrow(
-        _cut, "id long, n_bytes long, n_removed long, n_spans long, kept binary").withColumnRenamed("id", id_col)
+        frugal(_cut), "id long, n_bytes long, n_removed long, n_spans long, kept binary").withColumnRenamed("id", id_col)
 
 
 def run(spark: SparkSession, root: str) -> DataFrame:

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.words import text_chunks
+from quarry.llm.words import frugal, text_chunks
 from quarry.sources.tables import read_table
 
 KINDS = ("assign", "access", "hex", "entropy")
@@ -186,7 +186,7 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     spans) and ``spans``, every secret as ``kind:start:end`` in code points.
     A NULL or empty text has none."""
     return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).mapInArrow(
-        _scan, "id long, n_assign long, n_access long, n_hex long, base_sha256 string, spans string"
+        frugal(_scan), "id long, n_assign long, n_access long, n_hex long, base_sha256 string, spans string"
     ).withColumnRenamed("id", id_col)
 
 
@@ -215,7 +215,7 @@ def mask_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
                 columns[place] = pa.array(texts, batch.column(place).type)
                 batch = pa.RecordBatch.from_arrays(columns, schema=batch.schema)
             yield batch
-    return docs.mapInArrow(mask, docs.schema)
+    return docs.mapInArrow(frugal(mask), docs.schema)
 
 
 def run(spark: SparkSession, root: str) -> DataFrame:

@@ -7,7 +7,7 @@ occur inside another character, so words are found on the raw bytes.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -42,6 +42,20 @@ def mix(values: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def frugal(task: Callable) -> Callable:
+    """A function for ``mapInArrow`` that gives unused memory back after every
+    batch. Python workers live on between stages, and would otherwise keep it."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def read() -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield batch
+                del batch
+                pa.default_memory_pool().release_unused()
+        yield from task(read())
+        pa.default_memory_pool().release_unused()
+    return run
+
+
 def text_chunks(texts: pa.Array, limit: int = CHUNK_BYTES, most_rows: int = 1 << 30) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Cut a string column into runs of whole documents of about ``limit``
     bytes and at most ``most_rows`` rows: (index of the first document, its bytes, document offsets). A NULL
