@@ -145,6 +145,32 @@ def assemble_item_features(item: DataFrame, columns=None) -> DataFrame:
     return va.transform(rows).select("i_item_sk", "features")
 
 
+def mark_categorical(rows: DataFrame, num_values: dict[int, int], size: int, features: str = "features") -> DataFrame:
+    """Describe the positions of a vector column in its metadata: those in
+    ``num_values`` as categories with so many values, the others as numbers. Tree
+    learners read this. The vectors stay as they are."""
+    nominal = [{"idx": k, "num_vals": n} for k, n in sorted(num_values.items())]
+    numeric = [{"idx": k} for k in range(size) if k not in num_values]
+    return rows.withMetadata(features, {"ml_attr": {"attrs": {"nominal": nominal, "numeric": numeric}, "num_attrs": size}})
+
+
+def feature_kinds(rows: DataFrame, features: str = "features") -> DataFrame:
+    """What the metadata of a vector column says about each position."""
+    attributes = rows.schema[features].metadata["ml_attr"]["attrs"]
+    kinds = sorted((entry["idx"], kind, entry.get("num_vals")) for kind, entries in attributes.items() for entry in entries)
+    return rows.sparkSession.createDataFrame(kinds, "feature_index int, kind string, num_values int")
+
+
+def marked_item_features(item: DataFrame) -> DataFrame:
+    """(i_item_sk, features): category and class from 0 on, marked as categories,
+    then both prices. Items with a NULL among them are skipped."""
+    columns = {"category": F.col("i_category_id") - 1, "class": F.col("i_class_id") - 1, "price": F.col("i_current_price"), "cost": F.col("i_wholesale_cost")}
+    rows = item.select("i_item_sk", *(value.cast("double").alias(name) for name, value in columns.items()))
+    highest = rows.agg(F.max("category"), F.max("class")).first()
+    vectors = VectorAssembler(inputCols=list(columns), outputCol="features", handleInvalid="skip").transform(rows).select("i_item_sk", "features")
+    return mark_categorical(vectors, {k: int(value) + 1 for k, value in enumerate(highest) if value is not None}, len(columns))
+
+
 def even_positions(embeddings: DataFrame) -> DataFrame:
     """Every second value of the embedding (positions 0, 2, 4, ...) widened
     to double, as a dense vector."""
@@ -582,6 +608,10 @@ def run_assemble(spark: SparkSession, root: str) -> DataFrame:
     return assemble_item_features(read_table(spark, root, "item"))
 
 
+def run_mark_categorical(spark: SparkSession, root: str) -> DataFrame:
+    return feature_kinds(marked_item_features(read_table(spark, root, "item")))
+
+
 def run_slice(spark: SparkSession, root: str) -> DataFrame:
     return even_positions(read_table(spark, root, "embeddings"))
 

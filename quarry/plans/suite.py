@@ -35,6 +35,7 @@ def _reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 REPORTS = _reports()
+Reports = dict[str, Callable[[SparkSession, str], DataFrame]]
 DEFAULT_SUITE = ["tpcds_q3", "tpcds_q42", "tpcds_q52", "tpcds_q55", "tpcds_q96", "tpcds_ss_max"]
 
 
@@ -44,7 +45,7 @@ def _timed(fn):
     return value, (time.perf_counter() - start) * 1000.0
 
 
-def run_report(spark: SparkSession, root: str, name: str, timeout_s: float) -> dict:
+def run_report(spark: SparkSession, root: str, name: str, timeout_s: float, reports: Reports = REPORTS) -> dict:
     """Build, plan and execute one report; return its result struct."""
     out: dict = {"name": name, "mode": "fingerprint", "parameters": {}, "joinTypes": [], "tables": [],
                  "parsingTime": None, "analysisTime": None, "optimizationTime": None, "planningTime": None,
@@ -56,7 +57,7 @@ def run_report(spark: SparkSession, root: str, name: str, timeout_s: float) -> d
         sc = spark.sparkContext
         sc.setJobGroup(group, f"suite report {name}", interruptOnCancel=True)
         try:
-            df = fingerprint(REPORTS[name](spark, root))
+            df = fingerprint(reports[name](spark, root))
             plan = io.StringIO()
             with contextlib.redirect_stdout(plan):
                 df.explain(mode="simple")
@@ -95,10 +96,12 @@ def _recorded(spark: SparkSession, out_dir: str, run_ts: int) -> set[tuple[int,
 
 def run_query_suite(spark: SparkSession, root: str, names: list[str] | None = None, iterations: int = 3,
                     tags: dict[str, str] | None = None, out_dir: str | None = None,
-                    run_timestamp: int | None = None, timeout_s: float = 900.0) -> DataFrame:
+                    run_timestamp: int | None = None, timeout_s: float = 900.0,
+                    reports: Reports = REPORTS) -> DataFrame:
     """Run ``names`` for ``iterations`` iterations and return one row per
     (iteration, name) with the result hash, execution time and failure flag,
-    read back from the stored records."""
+    read back from the stored records. ``reports`` maps any names to functions
+    of (session, folder of tables)."""
     names = names or DEFAULT_SUITE
     out_dir = out_dir or f"{new_work_dir(spark, 'suite')}/runs"
     run_ts = run_timestamp or int(time.time() * 1000)
@@ -109,7 +112,7 @@ def run_query_suite(spark: SparkSession, root: str, names: list[str] | None = No
               "defaultParallelism": spark.sparkContext.defaultParallelism}
     done = _recorded(spark, out_dir, run_ts)
     for iteration in range(1, iterations + 1):
-        results = [run_report(spark, root, name, timeout_s) for name in names if (iteration, name) not in done]
+        results = [run_report(spark, root, name, timeout_s, reports) for name in names if (iteration, name) not in done]
         if not results:
             continue
         record = spark.createDataFrame([(run_ts, iteration, tags, config, results)], RUN_RECORD_SCHEMA)

@@ -54,6 +54,12 @@ def write_dense_tables(spark: SparkSession, folder: str, seed: int = 2) -> None:
         rows = [tuple(None if kind != "item" and rng.random() < 0.08 else make[kind]() for kind in kinds.values()) for _ in range(size)]
         rows += rows[:20]
         write(spark, folder, name, rows, ", ".join(f"{column} {spark_type.get(kind, kind)}" for column, kind in kinds.items()))
+    lines = []
+    for number in range(150):
+        fields = [""] * 24
+        fields[0], fields[2], fields[13], fields[14] = str(make["day"]()), str(make["item"]()), str(make["item"]()), str(make["int"]())
+        lines.append(("returns.dat", number + 1, "|".join(fields) + "|"))
+    write(spark, folder, "web_return_lines", lines, "file_name string, line_no long, line string")
     items = [(i, f"id{(i + 1) // 2}", [None, "old", "new", "odd"][i % 4], i % 3 or None, i % 2, 1, 7, Decimal(10 * i), ["Books", "Music"][i % 2], f"name{i}")
              for i in range(1, 8)]
     write(spark, folder, "item", items, "i_item_sk long, i_item_id string, i_item_desc string, i_brand_id int, i_class_id int, i_category_id int, "

@@ -10,7 +10,8 @@ from statistics import mean, stdev
 
 import pytest
 
-from quarry.plans import buyers, product_groups, repurchases, stock
+from quarry.plans import buyers, channel_totals, product_groups, repurchases, stock
+from quarry.sources.delimited import web_returns
 from quarry.sources.tables import Tables
 from tests.dense import day_key, found, rows_of, total, write_dense_tables
 
@@ -123,6 +124,7 @@ def test_stocked_items(spark, odd, report, fact, column, prices, days):
 def lines_by_channel(spark, dense):
     for prefix, name, customer in (("ss", "store_sales", "customer_sk"), ("cs", "catalog_sales", "bill_customer_sk"), ("ws", "web_sales", "bill_customer_sk")):
         for row in rows_of(spark, dense, name):
+            row.cs_returned = getattr(row, "cr_returned_date_sk", None)
             yield prefix, getattr(row, f"{prefix}_{customer}"), lambda column, row=row, prefix=prefix: getattr(row, f"{prefix}_{column}")
 
 
@@ -238,3 +240,116 @@ def test_december_weeks_of_common_groups(spark, request, tables):
     expected = {(*group, total(weeks[group, 2000]), len(weeks[group, 2000]), total(weeks[group, 1999]), len(weeks[group, 1999])) for group in common
                 if all((total(weeks[group, year]) or 0) > bar for year in (1999, 2000))}
     assert expected and set(found(product_groups.run_december_weeks(spark, folder))) == expected
+
+
+def by_item_id(spark, dense, parts):
+    """(item id: totals of each part); ``parts`` are lists of (item, value)."""
+    names, sums = {i.i_item_sk: i.i_item_id for i in rows_of(spark, dense, "item")}, defaultdict(lambda: [[] for _ in parts])
+    for place, lines in enumerate(parts):
+        for item, value in lines:
+            if item in names:
+                sums[names[item]][place].append(value)
+    return {item: totals for item, values in sums.items() if None not in (totals := [total(v) for v in values])}
+
+
+def test_evenly_sold_items(spark, sf01):
+    parts = defaultdict(list)
+    for prefix, _, get in lines_by_channel(spark, sf01):
+        if between(get("sold_date_sk"), "2000-01-01", "2000-03-31"):
+            parts[prefix].append((get("item_sk"), get("ext_sales_price")))
+    expected = {item: v for item, v in by_item_id(spark, sf01, [parts[p] for p in ("ss", "cs", "ws")]).items() if 2 * min(v) >= max(v) and sum(v)}
+    got = {row[0]: row[1:] for row in found(channel_totals.run_evenly_sold_items(spark, sf01))}
+    assert expected and got.keys() == expected.keys()
+    for item, v in expected.items():
+        assert list(got[item][:3]) == v and got[item][3:] == pytest.approx([*(float(x / sum(v) / 3 * 100) for x in v), float(sum(v) / 3)])
+
+
+def web_return_rows(spark, dense):
+    """(day, item, order, quantity) of the web returns."""
+    return found(web_returns(Tables(spark, dense).web_return_lines).select(
+        "wr_returned_date_sk", "wr_item_sk", "wr_order_number", "wr_return_quantity"))
+
+
+def test_returned_everywhere(spark, dense):
+    inside = lambda day: between(day, "2000-01-01", "2000-12-31")
+    expected = by_item_id(spark, dense, [
+        [(r.sr_item_sk, r.sr_return_quantity) for r in rows_of(spark, dense, "store_returns") if inside(r.sr_returned_date_sk)],
+        [(c.cs_item_sk, c.cr_return_quantity) for c in rows_of(spark, dense, "catalog_sales") if inside(c.cr_returned_date_sk)],
+        [(item, quantity) for day, item, _, quantity in web_return_rows(spark, dense) if inside(day)]])
+    got = {row[0]: row[1:] for row in found(channel_totals.run_returned_everywhere(spark, dense))}
+    assert expected and {item: list(row[:3]) for item, row in got.items()} == expected
+    assert all(sum(row[3:6]) == pytest.approx(100 / 3) and row[6] == pytest.approx(sum(row[:3]) / 3) for row in got.values())
+
+
+def test_warehouse_months(spark, dense):
+    months = defaultdict(Decimal)
+    for prefix, _, get in lines_by_channel(spark, dense):
+        if prefix != "ss" and between(get("sold_date_sk"), "2001-01-01", "2001-12-31") and get("warehouse_sk"):
+            month = max(m for m in range(1, 13) if day_key(date(2001, m, 1)) <= get("sold_date_sk"))
+            for kind, price in enumerate(("ext_sales_price" if prefix == "ws" else "sales_price", "net_paid")):
+                months[get("warehouse_sk"), 12 * kind + month] += 0 if None in (get(price), get("quantity")) else get(price) * get("quantity")
+    got = {(row[0], place): value for row in found(channel_totals.run_warehouse_months(spark, dense)) for place, value in enumerate(row) if place}
+    assert len(got) == 24 * len({key[0] for key in months}) and {key: value for key, value in got.items() if value} == {k: v for k, v in months.items() if v}
+
+
+def test_sales_around_a_day(spark, dense):
+    names, sums = {i.i_item_sk: i.i_item_id for i in rows_of(spark, dense, "item")}, defaultdict(lambda: [0, 0])
+    for c in rows_of(spark, dense, "catalog_sales"):
+        if between(c.cs_sold_date_sk, "2000-02-10", "2000-04-10") and c.cs_item_sk in names:
+            sums[c.cs_warehouse_sk, names[c.cs_item_sk]][c.cs_sold_date_sk >= day_key(date(2000, 3, 11))] += (
+                0 if c.cs_sales_price is None else c.cs_sales_price - (c.cr_refunded_cash or 0))
+    assert sums and {row[:2]: list(row[2:]) for row in found(channel_totals.run_sales_around_a_day(spark, dense))} == sums
+
+
+def test_item_means_by_state(spark, dense):
+    names, states = ({getattr(r, f"{p}_sk"): getattr(r, v) for r in rows_of(spark, dense, name)}
+                     for name, p, v in (("item", "i_item", "i_item_id"), ("store", "s_store", "s_state")))
+    groups = defaultdict(list)
+    for s in rows_of(spark, dense, "store_sales"):
+        if between(s.ss_sold_date_sk, "2002-01-01", "2002-12-31") and s.ss_item_sk in names and s.ss_store_sk in states:
+            item, state = names[s.ss_item_sk], states[s.ss_store_sk]
+            for key in ((item, state, 0), (item, None, 1), (None, None, 1)):
+                groups[key].append((s.ss_quantity, s.ss_list_price, s.ss_coupon_amt, s.ss_sales_price))
+    got = {row[:3]: row[3:] for row in found(channel_totals.run_item_means_by_state(spark, dense))}
+    assert len(groups) > 5 and got.keys() == groups.keys()
+    for key, rows in groups.items():
+        means = [float(mean(known)) if (known := [v for v in column if v is not None]) else None for column in zip(*rows)]
+        assert list(got[key]) == pytest.approx(means)
+
+
+@pytest.mark.parametrize("tables", ["dense", "sf01"])
+def test_weekdays_a_year_later(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    calendar, years, weeks = {}, defaultdict(set), defaultdict(list)
+    for d in rows_of(spark, folder, "date_dim"):
+        calendar[d.d_date_sk] = d.d_week_seq, d.d_dow
+        years[d.d_year].add(d.d_week_seq)
+    for prefix, _, get in lines_by_channel(spark, folder):
+        if prefix != "ss" and get("sold_date_sk") in calendar:
+            weeks[calendar[get("sold_date_sk")]].append(get("ext_sales_price"))
+    sold, expected = {week for week, _ in weeks}, {}
+    for week in years[2001] & sold & {w - 53 for w in years[2002] & sold}:
+        pairs = [(total(weeks.get((week, dow), [])), total(weeks.get((week + 53, dow), []))) for dow in range(7)]
+        expected[week] = [None if a is None or not b else pytest.approx(float(a / b), abs=0.00501) for a, b in pairs]
+    got = {row[0]: [None if v is None else float(v) for v in row[1:]] for row in found(channel_totals.run_weekdays_a_year_later(spark, folder))}
+    assert got == expected and (expected or tables == "dense")
+
+
+def test_unreturned_purchases(spark, sf01):
+    returned = {("ss", r.sr_item_sk, r.sr_ticket_number) for r in rows_of(spark, sf01, "store_returns")}
+    returned |= {("ws", item, order) for _, item, order, _ in web_return_rows(spark, sf01)}
+    kept = defaultdict(lambda: [[], [], []])
+    for prefix, customer, get in lines_by_channel(spark, sf01):
+        back = get("item_sk"), get("ticket_number" if prefix == "ss" else "order_number")
+        if customer and between(get("sold_date_sk"), "2000-01-01", "2000-12-31") and (prefix, *back) not in returned \
+                and not (prefix == "cs" and get("returned")):
+            for values, column in zip(kept[prefix == "ss", back[0], customer], ("quantity", "wholesale_cost", "sales_price")):
+                values.append(get(column))
+    expected = {}
+    for (store, item, customer), values in kept.items():
+        other = [total(v) or 0 for v in kept.get((False, item, customer), [[], [], []])]
+        if store and other[0] > 0:
+            expected[item, customer] = [*map(total, values), *other]
+    got = {row[:2]: row[2:] for row in found(channel_totals.run_unreturned_purchases(spark, sf01))}
+    assert expected and {key: list(row[1:]) for key, row in got.items()} == expected
+    assert all(row[0] is None if row[1] is None else float(row[0]) == pytest.approx(row[1] / row[4], abs=0.00501) for row in got.values())

@@ -45,7 +45,9 @@ def test_tokenize_odd_texts(spark):
     df = spark.createDataFrame(texts, "doc_id long, text string")
     got = {r["doc_id"]: r["tokens"] for r in ml.tokenize(df).collect()}
     assert got[1] == ["", "", "ab", "c", "", "d"]
-    assert got[2] == [] and got[3] == []
+    assert got[2] == [""] and got[3] == []
+    empty = ml.hashed_term_counts(ml.tokenize(df.filter("doc_id = 2"))).first()["features"]
+    assert empty.values.tolist() == [1.0]
     assert got[4] == ["x y", "z"]
     assert got[5] is None
 
@@ -253,3 +255,16 @@ def test_parameter_sweep_rows(spark, sf001):
     assert {(r["reg_param"], r["max_iter"]) for r in rows} == set(itertools.product([0.0, 0.01, 0.1], [10, 100]))
     assert all(0 <= r["training_score"] <= 1 and 0 <= r["test_score"] <= 1 for r in rows)
     assert max(r["test_score"] for r in rows) > _share(emb, "label")
+
+
+def test_tree_learners_see_marked_categories(spark):
+    """The label depends on single categories, which one split on a set tells apart."""
+    from pyspark.ml.classification import DecisionTreeClassifier
+    items = spark.createDataFrame([(k, k % 6 + 1, k % 3 + 1, float(k % 7), 1.0) for k in range(300)] + [(900, None, 9, 1.0, 1.0)],
+                                  "i_item_sk long, i_category_id int, i_class_id int, i_current_price double, i_wholesale_cost double")
+    marked = ml.marked_item_features(items)
+    assert [tuple(r) for r in ml.feature_kinds(marked).collect()] == [(0, "nominal", 6), (1, "nominal", 9), (2, "numeric", None), (3, "numeric", None)]
+    assert marked.filter("i_item_sk = 8").first()["features"].toArray().tolist() == [2.0, 2.0, 1.0, 1.0]
+    labelled = marked.withColumn("label", (F.pmod("i_item_sk", F.lit(6)).isin(0, 3, 4)).cast("double"))
+    tree = DecisionTreeClassifier(maxDepth=1).fit(labelled)
+    assert "feature 0 in {" in tree.toDebugString and tree.transform(labelled).filter("prediction <> label").isEmpty()
