@@ -26,6 +26,10 @@ from quarry.sources.tables import read_table
 # The lexicon and the regression are fitted on at most this many labelled texts.
 EXAMPLES = 20_000
 
+# A term stands in at least 3 toxic examples and in this part of all of them, so
+# the lexicon's size depends on the length of texts, not on their number.
+MIN_SUPPORT = 0.01
+
 # Terms shorter than this must match exactly: one edit turns them into other words.
 FUZZY_LETTERS = 5
 
@@ -181,7 +185,7 @@ def fit(examples: DataFrame) -> ToxicityModel:
     doubt = 1.64 * F.sqrt(1 / (F.col("toxic") + 0.5) + 1 / (F.col("clean") + 0.5))
     words = examples.select("text", F.col("toxic").cast("int")).mapInArrow(_count_words, "word string, toxic long, clean long").groupBy("word").agg(
         F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    lexicon = words.filter("toxic >= 3").withColumns({"weight": ratio, "sure": ratio - doubt}).filter("sure > 0.7").orderBy(
+    lexicon = words.filter(F.col("toxic") >= max(3, MIN_SUPPORT * toxic)).withColumns({"weight": ratio, "sure": ratio - doubt}).filter("sure > 0.7").orderBy(
         F.desc("sure"), "word").toPandas()
     model = ToxicityModel(build_automaton(lexicon["word"].tolist()), lexicon["weight"].to_numpy(float))
     sent = examples.sparkSession.sparkContext.broadcast(model)

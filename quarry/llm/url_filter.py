@@ -26,8 +26,8 @@ RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block
 
 DAMPING = 0.85
 
-# Ranks have settled when a round changes less than this part of all rank. So
-# many rounds run before a result is written and compared.
+# Ranks have settled when ROUNDS rounds, after which they are written and
+# compared, change less than this part of all rank.
 TOLERANCE = 1e-3
 ROUNDS = 5
 
@@ -82,18 +82,19 @@ def spread(edges: DataFrame, seeds: DataFrame, work: Workspace, tolerance: float
     the scale of the seeds' weights, so those of two kinds can be compared."""
     out = edges.groupBy("kind", "source").agg(F.sum("weight").alias("total"))
     steps = work.save("steps", edges.join(out, ["kind", "source"]).select("kind", F.col("source").alias("host"), "target", (F.col("weight") / F.col("total")).alias("part")))
-    seeded = work.save("start", seeds.select("kind", "host", F.col("weight").alias("rank")))
-    again = seeded.select("kind", "host", ((1 - DAMPING) * F.col("rank")).alias("rank"), F.lit(0.0).alias("before"))
-    ranks = seeded
+    ranks = work.save("start", seeds.select("kind", "host", F.col("weight").alias("rank")))
+    again = ranks.select("kind", "host", ((1 - DAMPING) * F.col("rank")).alias("rank"))
     while True:
+        before = ranks.select("kind", "host", F.lit(0.0).alias("rank"), F.col("rank").alias("before"))
         for _ in range(ROUNDS):
-            moved = ranks.join(steps, ["kind", "host"]).select("kind", F.col("target").alias("host"), (DAMPING * F.col("rank") * F.col("part")).alias("rank"), F.lit(0.0).alias("before"))
-            held = ranks.select("kind", "host", F.lit(0.0), F.col("rank"))
-            ranks = moved.union(again).union(held).groupBy("kind", "host").agg(F.sum("rank").alias("rank"), F.sum("before").alias("before"))
-        ranks = work.save("ranks", ranks)
-        change, whole = ranks.agg(F.sum(F.abs(F.col("rank") - F.col("before"))), F.sum("rank")).first()
+            moved = ranks.join(steps, ["kind", "host"]).select("kind", F.col("target").alias("host"), (DAMPING * F.col("rank") * F.col("part")).alias("rank"))
+            ranks = moved.union(again).groupBy("kind", "host").agg(F.sum("rank").alias("rank"))
+        compared = work.save("ranks", ranks.withColumn("before", F.lit(0.0)).union(before).groupBy("kind", "host").agg(
+            F.sum("rank").alias("rank"), F.sum("before").alias("before")))
+        ranks = compared.select("kind", "host", "rank")
+        change, whole = compared.agg(F.sum(F.abs(F.col("rank") - F.col("before"))), F.sum("rank")).first()
         if not whole or change <= tolerance * whole:
-            return ranks.select("kind", "host", "rank")
+            return ranks
 
 
 def filter_urls(pages: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
