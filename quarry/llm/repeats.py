@@ -12,6 +12,11 @@ only at anchors, and intervals of positions are refined until each is decided:
   cover together its extent. A block whose core is unique holds no repeat. A
   block whose extent occurs twice is repeated as a whole. Only what is left,
   blocks at the edge of a repeat, is refined to single positions.
+
+Most blocks of a corpus have a unique core. The texts are therefore read twice:
+first only cores are counted, then only blocks are written whose core may be
+repeated, as a bit array of fixed size tells. Where many repeated cores fill that
+array, more unique blocks pass; the counts that follow leave them out.
 """
 
 from __future__ import annotations
@@ -20,6 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +36,8 @@ from quarry.sources.tables import read_table
 LENGTH = 400
 ANCHOR_BYTES = 32
 BLOCK = 92
+FILTER_BITS = 1 << 28  # 32 MB
+BITMAP_BITS = 1 << 15  # of one row of Spark's bitmap functions
 
 
 def _least_in_window(values: np.ndarray, width: int) -> np.ndarray:
@@ -71,13 +79,36 @@ def find_blocks(data: np.ndarray, offsets: np.ndarray, length: int = LENGTH) ->
             range_hashes(data, core, core + length - BLOCK + 1) + place, range_hashes(data, first, last + length) + shape)
 
 
-def _emit_blocks(length: int):
-    """Rows (key, first, last, core, extent) of all blocks; starts count from
-    the beginning of the document."""
+def _emit_cores(length: int):
+    """The core of every block."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, data, offsets in text_chunks(batch.column(0), 1 << 19):
+                yield pa.RecordBatch.from_arrays([pa.array(find_blocks(data, offsets, length)[3].view(np.int64))], ["core"])
+    return run
+
+
+def mark_cores(cores: DataFrame) -> np.ndarray:
+    """A bit array of FILTER_BITS in which the last bits of each core are set."""
+    place = F.col("core").bitwiseAND(F.lit(FILTER_BITS - 1))
+    maps = cores.select(F.floor(place / BITMAP_BITS).cast("int").alias("part"), (place % BITMAP_BITS).alias("bit")).repartition("part").groupBy(
+        "part").agg(F.bitmap_construct_agg("bit").alias("bits"))
+    marks = np.zeros((FILTER_BITS // BITMAP_BITS, BITMAP_BITS // 8), np.uint8)
+    for part, bits in maps.collect():
+        marks[part] = np.frombuffer(bits, np.uint8)
+    return marks.ravel()
+
+
+def _emit_blocks(length: int, marks: Broadcast):
+    """Rows (key, first, last, core, extent) of the blocks whose core is marked;
+    starts count from the beginning of the document."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, data, offsets in text_chunks(batch.column(1), 1 << 19):
-                doc, first, last, core, extent = find_blocks(data, offsets, length)
+                found = find_blocks(data, offsets, length)
+                place = found[3].astype(np.uint64) & np.uint64(FILTER_BITS - 1)
+                marked = marks.value[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1 == 1
+                doc, first, last, core, extent = (column[marked] for column in found)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(doc + row)), pa.array((first - offsets[doc]).astype(np.int32)),
                      pa.array((last - offsets[doc]).astype(np.int32)), pa.array(core.view(np.int64)), pa.array(extent.view(np.int64))],
@@ -150,16 +181,17 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         raise ValueError(f"length must be at least {4 * BLOCK}")
     work = Workspace(docs.sparkSession, "repeats")
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).withColumn("key", F.xxhash64("id", "text"))
-    blocks = work.save("blocks", docs.select("key", "text").mapInArrow(frugal(_emit_blocks(length)), "key long, first int, last int, core long, extent long"))
     twice = lambda table, column: table.groupBy(column).agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select(column)
-    shared = work.save("shared", join_small(blocks, work.save("cores", twice(blocks, "core")), ["core"], "inner"))
-    work.drop("blocks")
-    extents = work.save("extents", twice(shared, "extent"))
-    whole = join_small(shared, extents, ["extent"], "left_semi")
-    edges = work.save("edges", join_small(shared, extents, ["extent"], "left_anti"))
-    partners = join_small(whole, work.save("edge_cores", edges.select("core").distinct()), ["core"], "left_semi").groupBy("core", "extent").agg(
-        F.min(F.struct("key", "first", "last")).alias("one")).select("one.*")
-    refined = work.save("refined", edges.select("key", "first", "last").union(partners).groupBy("key").agg(
+    cores = work.save("cores", twice(docs.select("text").mapInArrow(frugal(_emit_cores(length)), "core long"), "core"))
+    marks = docs.sparkSession.sparkContext.broadcast(mark_cores(cores))
+    blocks = work.save("blocks", docs.select("key", "text").mapInArrow(
+        frugal(_emit_blocks(length, marks)), "key long, first int, last int, core long, extent long"))
+    marks.unpersist()
+    # One row per different block, with one of its places: the three values of "first" come from the same row.
+    kinds = work.save("kinds", blocks.groupBy("core", "extent").agg(F.count(F.lit(1)).alias("n"), *(F.first(c).alias(c) for c in ("key", "first", "last"))))
+    whole = join_small(blocks, work.save("extents", kinds.filter("n > 1").select("extent")), ["extent"], "left_semi")
+    edge_cores = work.save("edge_cores", kinds.groupBy("core").agg(F.sum("n").alias("n"), F.min("n").alias("least")).filter("n > 1 and least = 1").select("core"))
+    refined = work.save("refined", join_small(kinds, edge_cores, ["core"], "left_semi").groupBy("key").agg(
         F.collect_list(F.struct("first", "last")).alias("blocks")))
     strings = work.save("strings", join_small(docs.select("key", "text"), refined, ["key"], "inner").select("key", "text", "blocks").mapInArrow(
         frugal(_emit_strings(length)), "key long, start int, string long"))
@@ -167,7 +199,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     covered = whole.select("key", "first", "last").union(single.select("key", "start", "start"))
     spans = work.save("spans", covered.groupBy("key").agg(F.collect_set(F.struct("first", "last")).alias("spans")).mapInArrow(
         frugal(_merge_spans(length)), "key long, starts array<long>, ends array<long>"))
-    work.drop("shared", "edges", "strings", "refined")
+    work.drop("cores", "blocks", "kinds", "strings", "refined")
     return join_small(docs, spans, ["key"], "left").select("id", "text", "starts", "ends").mapInArrow(
         frugal(_cut), "id long, n_bytes long, n_removed long, n_spans long, kept binary").withColumnRenamed("id", id_col)
 
