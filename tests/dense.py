@@ -43,10 +43,11 @@ TABLES = {
 RETURN_IN_LINE = {"cr_returned_date_sk": "day", "cr_return_quantity": "int", "cr_return_amount": MONEY, "cr_refunded_cash": MONEY, "cr_net_loss": MONEY}
 
 
-def write_dense_tables(spark: SparkSession, folder: str, seed: int = 2) -> None:
+def write_dense_tables(spark: SparkSession, folder: str, seed: int = 2, days: list[date] = DAYS) -> None:
     rng = random.Random(seed)
+    amounts = random.Random(seed + 1)
     make: dict[str, Callable] = {
-        "day": lambda: day_key(rng.choice(DAYS)), "item": lambda: rng.randrange(1, 9), "key": lambda: rng.choice([1, 1, 1, 2, 3, 4]),
+        "day": lambda: day_key(rng.choice(days)), "item": lambda: rng.randrange(1, 9), "key": lambda: rng.choice([1, 1, 1, 2, 3, 4]),
         "int": lambda: rng.randrange(0, 30), MONEY: lambda: Decimal(rng.randrange(-500, 30_000)) / 100}
     spark_type = {"day": "long", "item": "long", "key": "long"}
     for name, (prefix, columns, size) in TABLES.items():
@@ -58,6 +59,7 @@ def write_dense_tables(spark: SparkSession, folder: str, seed: int = 2) -> None:
     for number in range(150):
         fields = [""] * 24
         fields[0], fields[2], fields[13], fields[14] = str(make["day"]()), str(make["item"]()), str(make["item"]()), str(make["int"]())
+        fields[15], fields[23] = (amounts.choice(["", "99.50", "100.00", "120.25", "250.00"]) for _ in range(2))
         lines.append(("returns.dat", number + 1, "|".join(fields) + "|"))
     write(spark, folder, "web_return_lines", lines, "file_name string, line_no long, line string")
     items = [(i, f"id{(i + 1) // 2}", [None, "old", "new", "odd"][i % 4], i % 3 or None, i % 2, 1, 7, Decimal(10 * i), ["Books", "Music"][i % 2], f"name{i}")
