@@ -10,7 +10,7 @@ from math import fsum
 
 import pytest
 
-from quarry.plans import retail, tpch
+from quarry.plans import channels, retail, tpch
 from quarry.sources.delimited import web_returns
 from quarry.sources.tables import Tables
 from tests.dense import day_key, found, rows_of, total
@@ -232,14 +232,14 @@ def test_orders_from_several_warehouses(spark, rows, report, came_back):
              and s.ws_order_number is not None and len(warehouses[s.ws_order_number] - {None}) > 1 and (s.ws_order_number in returned) == came_back
              and (came_back or s.ws_warehouse_sk is not None)]
     expected = (len({s.ws_order_number for s in lines}), total(s.ws_ext_ship_cost for s in lines), total(s.ws_net_profit for s in lines))
-    assert found(report(spark, rows.folder)) == [expected]
+    assert lines and found(report(spark, rows.folder)) == [expected]
 
 
 def test_evening_sales(spark, rows):
     stores = rows.by("store", "s_store_sk")
     count = sum(s.s_store_name == "ese" for line in rows.store_sales if line.ss_sold_time_sk is not None and 73800 <= line.ss_sold_time_sk <= 75599
                 for s in stores.get(line.ss_store_sk, ()))
-    assert found(retail.run_q96(spark, rows.folder)) == [(count,)]
+    assert count and found(retail.run_q96(spark, rows.folder)) == [(count,)]
 
 
 def test_weekdays_of_stores(spark, rows):
@@ -252,3 +252,153 @@ def test_weekdays_of_stores(spark, rows):
     names = ("Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday")
     expected = sorted(((*key, *(total(v[name]) for name in names)) for key, v in groups.items()), key=lambda r: nulls_first(*r[:2]))
     assert expected and found(retail.run_q43(spark, rows.folder)) == expected[:100]
+
+
+def order_lines(rows):
+    """Every line with its order and customer."""
+    customers, orders = rows.by("customer", "c_custkey"), rows.by("orders", "o_orderkey")
+    return [(line, o, c) for line in rows.lineitem for o in orders.get(line.l_orderkey, ()) for c in customers.get(o.o_custkey, ())]
+
+
+def summed(groups):
+    """Float sums of the groups that have a value."""
+    return {key: fsum(known) for key, values in groups.items() if (known := [v for v in values if v is not None])}
+
+
+def test_unshipped_orders_of_a_segment(spark, rows):
+    groups, day = defaultdict(list), datetime(1995, 3, 15)
+    for line, o, c in order_lines(rows):
+        if c.c_mktsegment == "BUILDING" and o.o_orderdate and o.o_orderdate < day and line.l_shipdate and line.l_shipdate.date() > day.date():
+            groups[line.l_orderkey, o.o_orderdate].append(discounted(line))
+    expected = sorted(summed(groups).items(), key=lambda r: (-r[1], r[0][1], r[0][0]))[:10]
+    assert expected and found(tpch.run_q3(spark, rows.folder)) == [(key, pytest.approx(value), day) for (key, day), value in expected]
+
+
+def test_trade_between_two_nations(spark, rows):
+    suppliers, nations, groups = rows.by("supplier", "s_suppkey"), {n.n_nationkey: n.n_name for n in rows.nation}, defaultdict(list)
+    for line, _, c in order_lines(rows):
+        for s in suppliers.get(line.l_suppkey, ()):
+            pair = nations.get(s.s_nationkey), nations.get(c.c_nationkey)
+            if set(pair) == {"NATION_6", "NATION_7"} and line.l_shipdate and line.l_shipdate.year in (1995, 1996):
+                groups[*pair, line.l_shipdate.year].append(discounted(line))
+    assert groups and found(tpch.run_q7(spark, rows.folder)) == [(*key, pytest.approx(value)) for key, value in sorted(summed(groups).items())]
+
+
+def test_customers_who_sent_most_back(spark, rows):
+    nations, groups = {n.n_nationkey: n.n_name for n in rows.nation}, defaultdict(list)
+    for line, o, c in order_lines(rows):
+        if o.o_orderdate and datetime(1995, 10, 1) <= o.o_orderdate < datetime(1996, 1, 1) and line.l_returnflag == "R" and c.c_nationkey in nations:
+            groups[c.c_custkey, c.c_name, c.c_acctbal, nations[c.c_nationkey]].append(discounted(line))
+    expected = sorted(summed(groups).items(), key=lambda r: (-r[1], r[0][0]))[:20]
+    assert expected and found(tpch.run_q10(spark, rows.folder)) == [(a, b, pytest.approx(value), c, d) for (a, b, c, d), value in expected]
+
+
+def test_customers_who_return_more_than_most(spark, rows):
+    days, groups, by_store = rows.by("date_dim", "d_date_sk"), defaultdict(list), defaultdict(list)
+    for r in rows.store_returns:
+        for day in days.get(r.sr_returned_date_sk, ()):
+            if day.d_year == 2000 and r.sr_store_sk is not None:
+                groups[r.sr_customer_sk, r.sr_store_sk].append(r.sr_return_amt)
+    sums = {key: total(values) for key, values in groups.items()}
+    for (_, store), value in sums.items():
+        by_store[store].extend([value] if value is not None else [])
+    chosen = {s.s_store_sk for s in rows.store if s.s_state == "TN"}
+    expected = sorted((*key, value) for key, value in sums.items() if key[1] in chosen and None not in (key[0], value)
+                      and 10 * value * len(by_store[key[1]]) > 12 * sum(by_store[key[1]]))
+    assert expected and found(retail.run_q1(spark, rows.folder)) == expected[:100]
+
+
+@pytest.mark.parametrize("report, table, limit", [(retail.run_q12, "web_sales", 100), (retail.run_q98, "store_sales", None)])
+def test_items_share_of_their_class(spark, rows, report, table, limit):
+    days, items, groups, p = rows.by("date_dim", "d_date_sk"), rows.by("item", "i_item_sk"), defaultdict(list), {"web_sales": "ws", "store_sales": "ss"}[table]
+    for s in getattr(rows, table):
+        for day in days.get(getattr(s, f"{p}_sold_date_sk"), ()):
+            for i in items.get(getattr(s, f"{p}_item_sk"), ()):
+                if date(1999, 2, 22) <= day.d_date <= date(1999, 3, 24) and i.i_category in ("Sports", "Books", "Home"):
+                    groups[i.i_item_id, i.i_item_desc, i.i_category, i.i_class, i.i_current_price].append(getattr(s, f"{p}_ext_sales_price"))
+    revenue, classes = {key: total(values) for key, values in groups.items()}, defaultdict(Decimal)
+    for key, value in revenue.items():
+        classes[key[3]] += value or 0
+    share = lambda key, value: None if value is None or not classes[key[3]] else float(value * 100 / classes[key[3]])
+    expected = sorted(((*key, value, share(key, value)) for key, value in revenue.items()), key=lambda r: nulls_first(r[2], r[3], r[0], r[1], r[6]))
+    got = sorted(found(report(spark, rows.folder)), key=lambda r: nulls_first(r[2], r[3], r[0], r[1], r[6]))
+    assert expected and [r[:6] for r in got] == [r[:6] for r in expected[:limit]] and [r[6] for r in got] == pytest.approx([r[6] for r in expected[:limit]])
+
+
+def test_days_until_a_return(spark, rows):
+    names = ("s_store_name", "s_company_id", "s_street_number", "s_street_name", "s_street_type", "s_suite_number", "s_city", "s_county", "s_state", "s_zip")
+    days, stores, sales, groups = rows.by("date_dim", "d_date_sk"), rows.by("store", "s_store_sk"), defaultdict(list), defaultdict(lambda: [0] * 5)
+    for s in rows.store_sales:
+        sales[s.ss_ticket_number, s.ss_item_sk, s.ss_customer_sk].append(s)
+    for r in rows.store_returns:
+        key = r.sr_ticket_number, r.sr_item_sk, r.sr_customer_sk
+        if None not in key and any((d.d_year, d.d_moy) == (2001, 8) for d in days.get(r.sr_returned_date_sk, ())):
+            for s in sales.get(key, ()):
+                for store in stores.get(s.ss_store_sk, ()) if s.ss_sold_date_sk in days else ():
+                    delay = r.sr_returned_date_sk - s.ss_sold_date_sk
+                    groups[tuple(getattr(store, name) for name in names)][sum(delay > limit for limit in (30, 60, 90, 120))] += 1
+    expected = sorted(((*key, *counts) for key, counts in groups.items()), key=lambda r: nulls_first(*r[:10]))
+    assert expected and found(retail.run_q50(spark, rows.folder)) == expected[:100]
+
+
+def test_sales_by_half_hour(spark, rows):
+    stores = rows.by("store", "s_store_sk")
+    times = [line.ss_sold_time_sk for line in rows.store_sales for s in stores.get(line.ss_store_sk, ()) if s.s_store_name == "ese" and line.ss_sold_time_sk is not None]
+    counts = tuple(sum(start <= time < start + 1800 for time in times) for start in range(30600, 45000, 1800))
+    assert any(counts) and found(retail.run_q88(spark, rows.folder)) == [counts]
+
+
+def ranked(groups, value_of, largest_first):
+    """(value, names, level, rank among siblings) of every group, subgroup and the total."""
+    values = {key: value_of(lines) for key, lines in groups.items()}
+    for (level, names), value in values.items():
+        siblings = [v for (other, others), v in values.items() if other == level and (level or others[0] == names[0])]
+        before = sum(v is not None and (value is None or v > value) for v in siblings) if largest_first else \
+            sum(value is not None and (v is None or v < value) for v in siblings)
+        yield value, *names, level, before + 1
+
+
+def rolled_up(lines):
+    groups = defaultdict(list)
+    for names, value in lines:
+        for level, key in enumerate((names, (names[0], None), (None, None))):
+            groups[level, key].append(value)
+    return groups
+
+
+def test_web_payments_by_category_and_class(spark, rows):
+    items = rows.by("item", "i_item_sk")
+    lines = [((i.i_category, i.i_class), s.ws_net_paid) for s, _ in rows.in_months("web_sales", "ws_sold_date_sk", 1200, 1211) for i in items.get(s.ws_item_sk, ())]
+    got, expected = found(channels.run_payments_by_class(spark, rows.folder)), list(ranked(rolled_up(lines), total, True))
+    assert len(got) == len(expected) > 10 and set(got) == set(expected)
+
+
+def test_profit_by_state_and_county(spark, rows):
+    stores = rows.by("store", "s_store_sk")
+    lines = [((store.s_state, store.s_county), s.ss_net_profit) for s, _ in rows.in_months("store_sales", "ss_sold_date_sk", 1200, 1211)
+             for store in stores.get(s.ss_store_sk, ())]
+    got, expected = found(retail.run_q70(spark, rows.folder)), list(ranked(rolled_up(lines), total, True))
+    assert len(got) == len(expected) < 100 and set(got) == set(expected)
+
+
+def test_shipping_delays(spark, rows):
+    groups = defaultdict(lambda: [0] * 5)
+    for s, _ in rows.in_months("web_sales", "ws_ship_date_sk", 1200, 1211):
+        key = s.ws_warehouse_sk, s.ws_ship_mode_sk, s.ws_web_site_sk
+        if None not in key:
+            counts = groups[key]
+            if s.ws_sold_date_sk is not None:
+                counts[sum(s.ws_ship_date_sk - s.ws_sold_date_sk > limit for limit in (30, 60, 90, 120))] += 1
+    got = found(channels.run_shipping_delays(spark, rows.folder))
+    assert len(got) == len(groups) > 10 and {row[:3]: list(row[3:]) for row in got} == groups
+
+
+def test_monday_tickets(spark, rows):
+    days, stores, groups = rows.by("date_dim", "d_date_sk"), rows.by("store", "s_store_sk"), defaultdict(list)
+    for s in rows.store_sales:
+        for day in days.get(s.ss_sold_date_sk, ()) if s.ss_customer_sk is not None else ():
+            for store in stores.get(s.ss_store_sk, ()):
+                if 1999 <= day.d_year <= 2001 and day.d_date.weekday() == 0 and 200 <= (store.s_number_employees or 0) <= 295:
+                    groups[s.ss_customer_sk, store.s_city, s.ss_addr_sk, s.ss_ticket_number].append((s.ss_coupon_amt, s.ss_net_profit))
+    expected = Counter((a, b and b[:30], c, d, *map(total, zip(*values))) for (a, b, c, d), values in groups.items())
+    assert expected and Counter(found(channels.run_monday_tickets(spark, rows.folder))) == expected
