@@ -402,3 +402,85 @@ def test_monday_tickets(spark, rows):
                     groups[s.ss_customer_sk, store.s_city, s.ss_addr_sk, s.ss_ticket_number].append((s.ss_coupon_amt, s.ss_net_profit))
     expected = Counter((a, b and b[:30], c, d, *map(total, zip(*values))) for (a, b, c, d), values in groups.items())
     assert expected and Counter(found(channels.run_monday_tickets(spark, rows.folder))) == expected
+
+
+def test_margins_by_category_and_class(spark, rows):
+    days, stores, items, lines = rows.by("date_dim", "d_date_sk"), rows.by("store", "s_store_sk"), rows.by("item", "i_item_sk"), []
+    for s in rows.store_sales:
+        for day in days.get(s.ss_sold_date_sk, ()):
+            if day.d_year == 2001:
+                lines += [((i.i_category, i.i_class), (s.ss_net_profit, s.ss_ext_sales_price)) for store in stores.get(s.ss_store_sk, ())
+                          if store.s_state == "TN" for i in items.get(s.ss_item_sk, ())]
+
+    def margin(pairs):
+        profit, price = map(total, zip(*pairs))
+        return None if profit is None or not price else float(profit) / float(price)
+    order = lambda r: (-r[3], *nulls_first(r[1] if r[3] == 0 else None, r[4], r[1], r[2]))
+    expected = sorted(ranked(rolled_up(lines), margin, False), key=order)[:100]
+    got = found(retail.run_q36(spark, rows.folder))
+    assert len(expected) > 10 and [r[1:] for r in got] == [r[1:] for r in expected] and [r[0] for r in got] == pytest.approx([r[0] for r in expected])
+
+
+def test_months_far_from_the_mean(spark, rows):
+    days, stores, items, months = rows.by("date_dim", "d_date_sk"), rows.by("store", "s_store_sk"), rows.by("item", "i_item_sk"), defaultdict(list)
+    for s in rows.store_sales:
+        for day in days.get(s.ss_sold_date_sk, ()):
+            if (1998, 12) <= (day.d_year, day.d_moy) <= (2000, 1):
+                for store in stores.get(s.ss_store_sk, ()):
+                    for i in items.get(s.ss_item_sk, ()):
+                        months[(i.i_category, i.i_brand, store.s_store_name, store.s_company_name), day.d_year, day.d_moy].append(s.ss_sales_price)
+    groups = defaultdict(list)
+    for (names, year, month), values in months.items():
+        groups[names].append((year, month, total(values)))
+    expected = set()
+    for names, series in groups.items():
+        series.sort(key=lambda m: m[:2])
+        known = [value for year, _, value in series if year == 1999 and value is not None]
+        for (_, _, before), (year, month, value), (_, _, after) in zip(series, series[1:], series[2:]):
+            if year == 1999 and value is not None and sum(known) > 0 and 10 * abs(value * len(known) - sum(known)) > sum(known):
+                expected.add((value - sum(known) / len(known), *names, year, month, value, before, after))
+    expected = [row[1:] for row in sorted(expected, key=lambda r: (round(r[0], 6), *nulls_first(r[3], r[1], r[2], r[4], r[5], r[6])))]
+    got = [(*row[:6], *row[7:]) for row in found(retail.run_q47(spark, rows.folder))]
+    assert expected and len(got) == min(len(expected), 100) and set(got) == set(expected[:100])
+
+
+def test_brand_sales_by_minute(spark, rows):
+    items, groups = rows.by("item", "i_item_sk"), defaultdict(list)
+    for table, p in (("store_sales", "ss"), ("catalog_sales", "cs"), ("web_sales", "ws")):
+        for s in getattr(rows, table):
+            day, time = getattr(s, f"{p}_sold_date_sk"), getattr(s, f"{p}_sold_time_sk")
+            if None not in (day, time) and day_key(date(1999, 11, 1)) <= day <= day_key(date(1999, 11, 30)) and time // 3600 in (6, 7, 8, 17, 18, 19):
+                for i in items.get(getattr(s, f"{p}_item_sk"), ()):
+                    groups[i.i_brand_id, i.i_brand, time // 3600, time // 60 % 60].append(getattr(s, f"{p}_ext_sales_price"))
+    got = found(channels.run_brand_minutes(spark, rows.folder))
+    assert len(got) == len(groups) > 10 and set(got) == {(*key, total(values)) for key, values in groups.items()}
+
+
+def test_profit_of_two_channels(spark, rows):
+    first, last = day_key(date(2000, 8, 23)), day_key(date(2000, 9, 6))
+    stores, sites, lines = rows.by("store", "s_store_sk"), defaultdict(set), defaultdict(list)
+    within = lambda key: key is not None and first <= key <= last
+    for s in rows.web_sales:
+        sites[s.ws_item_sk, s.ws_order_number].add(s.ws_web_site_sk)
+
+    def add(channel, outlet, sales, returns, profit, loss):
+        for key in {(channel, outlet), (channel, None, "all"), (None, None, "all")}:
+            lines[key].append((sales, returns, profit, loss))
+    for s in rows.store_sales:
+        for store in stores.get(s.ss_store_sk, ()) if within(s.ss_sold_date_sk) else ():
+            add("store channel", store.s_store_id, s.ss_ext_sales_price, 0, s.ss_net_profit, 0)
+    for r in rows.store_returns:
+        for store in stores.get(r.sr_store_sk, ()) if within(r.sr_returned_date_sk) else ():
+            add("store channel", store.s_store_id, 0, r.sr_return_amt, 0, r.sr_net_loss)
+    name = lambda site: None if site is None else f"web_site{site}"
+    for s in rows.web_sales:
+        if within(s.ws_sold_date_sk):
+            add("web channel", name(s.ws_web_site_sk), s.ws_ext_sales_price, 0, s.ws_net_profit, 0)
+    for r in rows.web_returns:
+        for site in sites.get((r.wr_item_sk, r.wr_order_number), {None}) if within(r.wr_returned_date_sk) else ():
+            add("web channel", name(site), 0, r.wr_return_amt, 0, r.wr_net_loss)
+    expected = Counter()
+    for key, values in lines.items():
+        sales, returns, profit, loss = map(total, zip(*values))
+        expected[*key[:2], sales, returns, profit - loss] += 1
+    assert 10 < expected.total() <= 100 and Counter(found(retail.run_q5(spark, rows.folder))) == expected
