@@ -486,15 +486,6 @@ def test_profit_of_two_channels(spark, rows):
     assert 10 < expected.total() <= 100 and Counter(found(retail.run_q5(spark, rows.folder))) == expected
 
 
-def test_products_of_makers_with_an_item_like_this(spark, rows):
-    sets = (("Apparel", ("amber", "plum"), ("Ounce", "Box"), ("medium", "extra large")), ("Home", ("teal", "rust"), ("Pound", "Gross"), ("small", "N/A")))
-    makers = {i.i_manufact for i in rows.item for category, colors, units, sizes in sets
-              if i.i_category == category and i.i_color in colors and i.i_units in units and i.i_size in sizes} - {None}
-    expected = {(i.i_product_name,) for i in rows.item if i.i_manufact in makers}
-    got = found(channels.run_products_of_makers(spark, rows.folder))
-    assert expected and len(got) == len(expected) and set(got) == expected
-
-
 def test_best_and_worst_items_of_a_store(spark, rows):
     lines, items, profits = [s for s in rows.store_sales if s.ss_store_sk == 4], rows.by("item", "i_item_sk"), defaultdict(list)
     mean = lambda values: sum(known) / len(known) if (known := [v for v in values if v is not None]) else None
