@@ -28,10 +28,12 @@ def _count(df: DataFrame, variant: str, setting: str) -> DataFrame:
         F.lit(variant).alias("variant"), F.lit(setting).alias("setting"), "matched_rows")
 
 
-def join_performance(spark: SparkSession, n: int, join_hint: str | None = None) -> DataFrame:
+def join_performance(spark: SparkSession, n: int, join_hint: str | None = "merge") -> DataFrame:
     """Self-joins of ``range(n)`` by key type, match count and payload width.
     ``join_hint`` (``broadcast``, ``merge``, ``shuffle_hash``) picks the
-    strategy; counts never depend on it."""
+    strategy; counts never depend on it. Both sides are sorted and merged by
+    default: Spark's size estimate leaves out the copies of a row, so it would
+    send up to 16 times the rows it expects through the driver."""
     ids = spark.range(n)
 
     def hinted(df):
