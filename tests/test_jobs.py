@@ -274,6 +274,17 @@ def test_packed_bytes_read_back_exactly(spark, tmp_path):
     assert [r["path"] for r in files.read_packed(spark, out, wanted).collect()] == ["/d/b.txt"]
 
 
+def test_packed_files_are_cut_from_containers_read_once(spark, tmp_path):
+    # made-up file contents for the test
+    data = [(f"/d/{k:03d}", bytes([k]) * k) for k in range(200)]
+    out = fresh(tmp_path, "once")
+    files.pack_contents(spark.createDataFrame(data, "path string, content binary"), out)
+    read = files.read_packed(spark, out)
+    plan = read._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate explode") < plan.index("Join")
+    assert {r["path"]: bytes(r["content"]) for r in read.collect()} == dict(data)
+
+
 def test_directory_summary_counts_itself(spark):
     # a made-up listing with a space in a name and a repeated row
     rows = [("/top", "d", 0), ("/top/a", "d", 0), ("/top/a/x", "-", 0), ("/top/a/y", "-", 0),
