@@ -268,3 +268,10 @@ def test_tree_learners_see_marked_categories(spark):
     labelled = marked.withColumn("label", (F.pmod("i_item_sk", F.lit(6)).isin(0, 3, 4)).cast("double"))
     tree = DecisionTreeClassifier(maxDepth=1).fit(labelled)
     assert "feature 0 in {" in tree.toDebugString and tree.transform(labelled).filter("prediction <> label").isEmpty()
+
+
+def test_lloyd_step_counts_moved_rows_and_sums_clusters(spark):
+    rows = spark.createDataFrame([([0.0, 0.0],), ([2.0, 0.0],), ([10.0, 0.0],)], "x array<double>")
+    before = {0: np.array([0.0, 0.0]), 1: np.array([3.0, 0.0])}
+    moved, means = ml._lloyd_step(rows, before, {0: np.array([1.0, 0.0]), 1: np.array([9.0, 0.0])})
+    assert moved == 1 and {c: m.tolist() for c, m in means.items()} == {0: [1.0, 0.0], 1: [10.0, 0.0]}
