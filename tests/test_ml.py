@@ -270,6 +270,15 @@ def test_tree_learners_see_marked_categories(spark):
     assert "feature 0 in {" in tree.toDebugString and tree.transform(labelled).filter("prediction <> label").isEmpty()
 
 
+def test_recommender_takes_ids_beyond_32_bits(spark):
+    # made-up ratings: each user gives the same rating to all items
+    rows = [(10**10 + u, 5 * 10**9 + i, float(u % 5 + 1), "test" if (u + i) % 5 == 0 else "train") for u in range(20) for i in range(20)]
+    split = spark.createDataFrame(rows, "user long, item long, rating float, split string")
+    found = ml.als_predictions(split).collect()
+    assert {(r["user"], r["item"]) for r in found} == {(u, i) for u, i, _, part in rows if part == "test"}
+    assert all(abs(r["prediction"] - r["rating"]) < 0.5 for r in found)
+
+
 def test_lloyd_step_counts_moved_rows_and_sums_clusters(spark):
     rows = spark.createDataFrame([([0.0, 0.0],), ([2.0, 0.0],), ([10.0, 0.0],)], "x array<double>")
     before = {0: np.array([0.0, 0.0]), 1: np.array([3.0, 0.0])}
