@@ -284,3 +284,11 @@ def test_lloyd_step_counts_moved_rows_and_sums_clusters(spark):
     before = {0: np.array([0.0, 0.0]), 1: np.array([3.0, 0.0])}
     moved, means = ml._lloyd_step(rows, before, {0: np.array([1.0, 0.0]), 1: np.array([9.0, 0.0])})
     assert moved == 1 and {c: m.tolist() for c, m in means.items()} == {0: [1.0, 0.0], 1: [10.0, 0.0]}
+
+
+def test_topics_are_fitted_on_kept_counts(spark, sf001, monkeypatch):
+    kept = []
+    fit = ml.LDA.fit
+    monkeypatch.setattr(ml.LDA, "fit", lambda self, rows: kept.append(rows.storageLevel.useDisk) or fit(self, rows))
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").limit(50)
+    assert ml.topics(docs, max_iter=1).count() == docs.count() and kept == [True]
