@@ -279,6 +279,17 @@ def test_recommender_takes_ids_beyond_32_bits(spark):
     assert all(abs(r["prediction"] - r["rating"]) < 0.5 for r in found)
 
 
+def test_near_duplicates_of_copies_are_compared_once(spark):
+    # made-up texts: 30 copies in changing word order, and a near copy of them
+    words = [f"w{k}" for k in range(40)]
+    rows = [(k, " ".join(words[k:] + words[:k])) for k in range(30)] + [(30, " ".join(words[1:])), (31, "other words"), (32, ""), (33, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {(r["doc_id_a"], r["doc_id_b"]): r["jaccard"] for r in ml.near_duplicates(docs).collect()}
+    assert got == {(a, b): 1.0 if b < 30 else 39 / 40 for b in range(31) for a in range(b)}
+    sets = spark.createDataFrame([(1, [5, 6, 7]), (2, [7, 8])], "set_id long, words array<long>")
+    assert ml._band_keys(sets, 4, 2).count() == 8
+
+
 def test_lloyd_step_counts_moved_rows_and_sums_clusters(spark):
     rows = spark.createDataFrame([([0.0, 0.0],), ([2.0, 0.0],), ([10.0, 0.0],)], "x array<double>")
     before = {0: np.array([0.0, 0.0]), 1: np.array([3.0, 0.0])}
