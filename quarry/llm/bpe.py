@@ -33,10 +33,10 @@ from quarry.sources.tables import read_table
 # Pieces per query, steps per query, and pieces that a task remembers.
 BLOCK_PIECES = 25_000
 BLOCK_STEPS = 64
-REMEMBERED = 200_000
+REMEMBERED = 100_000
 
-# Texts are split in runs of about this size.
-CHUNK_BYTES = 1 << 20
+# Texts are split in runs of about this size. Larger ones cost each task more memory.
+CHUNK_BYTES = 1 << 18
 
 # Longer pieces are encoded in parts of this many bytes, and parts are joined by
 # encoding this many tokens on each side of a cut again.
