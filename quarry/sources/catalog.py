table_statistics: count distinct values in narrow rows

Symptom: Counting distinct values spilled 119 MB to disk on 0.13 GB of tables and took most of the CPU time.
Evidence: One count_distinct per column in a single aggregation copies each row once per column, and a task keeps every value in a row as wide as the table (453 MB at most in a task).
Fix: Each value now gets a row of its own with the column's number and one field per type; NULL counts, minimum and maximum come from a plain aggregation without those copies.
Effect: at 1 GB of input CPU 3742 -> 1075 s, shuffle 1.36 -> 1.14 GB, spill 2.17 -> 0.00 GB, read 2.53 -> 3.80 GB, longest task 157 -> 22 s, peak JVM execution memory of a task 1191 -> 336 MB; at 6 GB of input CPU 13930 -> 3629 s, shuffle 6.73 -> 5.95 GB, spill 16.65 -> 0.00 GB, read 15.17 -> 22.76 GB, longest task 213 -> 28 s, peak JVM execution memory of a task 1778 -> 604 MB; with hot keys, at 1 GB of input CPU 3683 -> 1013 s, shuffle 1.34 -> 1.14 GB, spill 2.18 -> 0.00 GB, read 2.49 -> 3.74 GB, longest task 154 -> 19 s, peak JVM execution memory of a task 1191 -> 336 MB.

@@ -9,6 +9,9 @@ statistics themselves run as ordinary distributed aggregations.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -114,34 +117,55 @@ _SIMPLE = (T.NumericType, T.StringType, T.DateType, T.TimestampType, T.Timestamp
            T.BooleanType, T.BinaryType)
 
 
+def distinct_counts(df: DataFrame, columns: list[T.StructField]) -> DataFrame:
+    """(column_name, distinct_count) of the columns that have a value.
+
+    Each value gets a row of its own: the column's number, and one field for each
+    type that occurs.
+    With ``count_distinct`` for all columns at once, a task would hold every
+    value in a row as wide as the table."""
+    types = list(dict.fromkeys(f.dataType for f in columns))
+    fields = [f"value_{k}" for k in range(len(types))]
+    cells = []
+    for number, f in enumerate(columns):
+        cells += [F.lit(number), *[F.col(f"`{f.name}`") if t == f.dataType else F.lit(None).cast(t) for t in types]]
+    values = df.select(F.stack(F.lit(len(columns)), *cells).alias("number", *fields))
+    has_value = reduce(or_, [F.col(field).isNotNull() for field in fields])
+    counts = values.filter(has_value).distinct().groupBy("number").agg(F.count(F.lit(1)).alias("distinct_count"))
+    return counts.select(F.get(F.array(*[F.lit(f.name) for f in columns]), "number").alias("column_name"), "distinct_count")
+
+
 def column_statistics(df: DataFrame, table_name: str) -> DataFrame:
-    """Exact per-column statistics of one table in a single aggregation:
-    NULL count, distinct count, minimum and maximum (as strings). Map,
-    struct and list columns get NULL distinct, minimum and maximum."""
+    """Exact per-column statistics of one table: NULL count, distinct count,
+    minimum and maximum (as strings). Map, struct and list columns get NULL
+    distinct, minimum and maximum."""
     aggs = [F.count(F.lit(1)).alias("__rows")]
     simple = []
     for f in df.schema.fields:
         c = F.col(f"`{f.name}`")
         aggs.append(F.count_if(c.isNull()).alias(f"n__{f.name}"))
         if isinstance(f.dataType, _SIMPLE):
-            simple.append(f.name)
-            aggs += [F.count_distinct(c).alias(f"d__{f.name}"),
-                     F.min(c).cast("string").alias(f"lo__{f.name}"),
+            simple.append(f)
+            aggs += [F.min(c).cast("string").alias(f"lo__{f.name}"),
                      F.max(c).cast("string").alias(f"hi__{f.name}")]
     wide = df.agg(*aggs)
     entries = []
     for f in df.schema.fields:
-        is_simple = f.name in simple
+        is_simple = f in simple
         entries.append(F.struct(
             F.lit(f.name).alias("column_name"),
             F.col(f"`n__{f.name}`").alias("null_count"),
-            (F.col(f"`d__{f.name}`") if is_simple else F.lit(None).cast("bigint")).alias("distinct_count"),
+            F.lit(0 if is_simple else None).cast("bigint").alias("distinct_count"),
             (F.col(f"`lo__{f.name}`") if is_simple else F.lit(None).cast("string")).alias("min_value"),
             (F.col(f"`hi__{f.name}`") if is_simple else F.lit(None).cast("string")).alias("max_value"),
         ))
-    return (wide.select(F.col("__rows").alias("row_count"), F.explode(F.array(*entries)).alias("s"))
-            .select(F.lit(table_name).alias("table_name"), "s.column_name", "row_count",
-                    "s.null_count", "s.distinct_count", "s.min_value", "s.max_value"))
+    found = wide.select(F.col("__rows").alias("row_count"), F.explode(F.array(*entries)).alias("s")).select("row_count", "s.*")
+    if simple:
+        found = found.unionByName(distinct_counts(df, simple), allowMissingColumns=True)
+    # A column's distinct count comes in a row of its own, with NULL for the other figures.
+    figures = ["row_count", "null_count", "distinct_count", "min_value", "max_value"]
+    return (found.groupBy("column_name").agg(*[F.max(name).alias(name) for name in figures])
+            .select(F.lit(table_name).alias("table_name"), "column_name", *figures))
 
 
 def analyze_tables(spark: SparkSession, tables: list[str], columns: bool = True) -> None:

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import decimal
 import os
+import re
 import uuid
 import zlib
 from collections import defaultdict
@@ -181,6 +182,27 @@ def test_column_statistics_match_brute_force(spark, odd):
                 assert g["min_value"] is None and g["max_value"] is None
 
 
+def test_column_statistics_of_odd_values(spark):
+    """NULLs, repeats, negative zero, NaN and a column that has no order."""
+    nan = float("nan")
+    rows = [(1, "b", -0.0, {"k": 1}), (1, "B", -0.0, None), (None, None, nan, None), (None, "b", nan, None)]
+    df = spark.createDataFrame(rows, "n int, s string, `x.y` double, m map<string,int>")
+    assert sorted(tuple(r) for r in catalog.column_statistics(df, "t").collect()) == [
+        ("t", "m", 4, 3, None, None, None), ("t", "n", 4, 2, 1, "1", "1"),
+        ("t", "s", 4, 1, 2, "B", "b"), ("t", "x.y", 4, 0, 2, "-0.0", "NaN")]
+    assert sorted(tuple(r) for r in catalog.column_statistics(df.limit(0), "t").collect()) == [
+        ("t", "m", 0, 0, None, None, None), ("t", "n", 0, 0, 0, None, None),
+        ("t", "s", 0, 0, 0, None, None), ("t", "x.y", 0, 0, 0, None, None)]
+
+
+def test_column_statistics_hold_narrow_rows(spark):
+    """No aggregation has a key for each column of the table."""
+    df = spark.createDataFrame([tuple(range(20))], ", ".join(f"c{k} int" for k in range(20)))
+    plan = catalog.column_statistics(df, "t")._jdf.queryExecution().executedPlan().toString()
+    keys = re.findall(r"Aggregate\(keys=\[([^\]]*)\]", plan)
+    assert keys and max(len(key.split(", ")) for key in keys) == 2
+
+
 def test_materialize_creates_once(spark, sf001):
     sales = spark.read.parquet(f"{sf001}/store_sales.parquet")
     dates = spark.read.parquet(f"{sf001}/date_dim.parquet")
